@@ -2,6 +2,7 @@
 
 from reelscore.functions.columns import (
     clean_number,
+    floor_div,
     gender_code,
     is_infinite,
     is_missing,
@@ -11,6 +12,6 @@ from reelscore.functions.columns import (
 )
 
 __all__ = [
-    "clean_number", "gender_code", "is_infinite", "is_missing", "liked_flag",
+    "clean_number", "floor_div", "gender_code", "is_infinite", "is_missing", "liked_flag",
     "ratio_or", "set_flag",
 ]

@@ -64,3 +64,20 @@ def clean_number(c: ColumnOrName) -> Column:
     d = _col(c).cast("double")
     bad = d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf")))
     return F.when(bad, F.lit(0.0)).otherwise(d)
+
+
+def floor_div(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Exact ``floor(a / b)`` of two integer columns with ``b > 0``.
+
+    The quotient is taken in floating point and then corrected by one step,
+    so it is exact for operands far beyond the range of the data.  Null when
+    ``b`` is 0 or null.
+    """
+    a, b = _col(a).cast("long"), _col(b).cast("long")
+    q0 = F.floor(F.try_divide(a.cast("double"), b.cast("double"))).cast("long")
+    return (
+        F.when(b <= 0, F.lit(None).cast("long"))
+        .when(q0 * b > a, q0 - 1)
+        .when((q0 + 1) * b <= a, q0 + 1)
+        .otherwise(q0)
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscore.functions.columns import set_flag
+from reelscore.functions.columns import floor_div, set_flag
 from reelscore.operators.quality import single_row
 from reelscore.schema import GENRES
 
@@ -106,14 +106,10 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
     integral = isinstance(df.schema[col].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     if integral:
-        # (x - lo) * bins and hi - lo are non-negative integers: take the
-        # quotient in floating point, then correct it by one step so the
-        # result is the exact integer floor.
+        # (x - lo) * bins and hi - lo are non-negative integers, so the bin
+        # is their exact integer floor quotient.
         a = (F.col("x").cast("long") - lo.cast("long")) * F.lit(bins)
-        b = hi.cast("long") - lo.cast("long")
-        q0 = F.floor(F.try_divide(a.cast("double"), b.cast("double"))).cast("long")
-        q = F.when(q0 * b > a, q0 - 1).when((q0 + 1) * b <= a, q0 + 1).otherwise(q0)
-        raw = F.when(hi > lo, q + 1)
+        raw = F.when(hi > lo, floor_div(a, hi.cast("long") - lo.cast("long")) + 1)
     else:
         raw = F.when(
             hi > lo,
