@@ -91,3 +91,37 @@ def save_table(df, path: str, partition_by: list[str] | None = None):
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+VERSION_PREFIX = "v="
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest committed version of a versioned table, if any.
+
+    A version counts once Spark's committer has written its ``_SUCCESS``
+    marker, so a reader never sees a half-written version.
+    """
+    versions = [d for d in list_subdirs(spark, table_dir) if d.startswith(VERSION_PREFIX)]
+    for name in sorted(versions, reverse=True):
+        path = f"{table_dir.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
+
+
+def read_versioned(spark: SparkSession, table_dir: str, schema=None):
+    path = latest_version(spark, table_dir)
+    if path is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def commit_version(df, table_dir: str):
+    """Write ``df`` as the next version of the table at ``table_dir`` and
+    return the stored copy.  Earlier versions stay readable."""
+    spark = df.sparkSession
+    current = latest_version(spark, table_dir)
+    n = int(current.rsplit(VERSION_PREFIX, 1)[1]) + 1 if current else 1
+    return save_table(df, f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{n:06d}")
