@@ -16,24 +16,27 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, as set by the cluster.
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when the session has none, instead of guessing a local folder.
+    Falls back to the folder set on the running context.  Raises when the
+    session has none, instead of guessing a machine-local folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-            "spark.checkpoint.dir", None
-        )
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
+        try:
+            root = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            root = None
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all "
             "executors or pass an explicit output path"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
