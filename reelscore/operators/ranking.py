@@ -3,8 +3,8 @@
 ``rank_within`` numbers rows 1, 2, ... by an order column, globally or within
 groups, in two levels:
 
-1. approximate quantiles of the order column cut it into ``buckets`` ranges
-   (equal values always share a bucket);
+1. approximate quantiles of the order column cut it into ranges of about a
+   million rows each (equal values always share a bucket);
 2. rows are counted per (group, bucket); a running sum over that small table
    gives each bucket's offset within its group;
 3. ``row_number`` runs per (group, bucket) and the offset is added.
@@ -25,16 +25,27 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 65536
+MIN_BUCKETS = 8
 
 
-def quantile_splits(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, accuracy: int = 20000) -> list[float]:
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for about ``ROWS_PER_BUCKET`` rows each, within fixed bounds."""
+    n = df.count()
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET))))
+
+
+def quantile_splits(df: DataFrame, col: str, buckets: int | None = None) -> list[float]:
     """Bucket boundaries from approximate quantiles of ``col``.
 
-    Returns at most ``buckets + 1`` boundaries (a bounded list brought to the
-    driver), starting at -inf and ending at +inf.
+    Returns at most ``buckets + 1`` boundaries, starting at -inf and ending
+    at +inf: a list bounded by ``MAX_BUCKETS``, brought to the driver once.
+    The sketch's rank error (1 / accuracy) is a tenth of a bucket.
     """
+    buckets = buckets or bucket_count(df)
     probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(1000, 10 * buckets)
     row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("q")).first()
     inner = sorted({float(v) for v in (row["q"] or []) if v is not None})
     return [float("-inf")] + inner + [float("inf")]
@@ -55,7 +66,7 @@ def rank_within(
     partition_cols: list[str] | tuple = (),
     tiebreak: list[str] | tuple = (),
     out: str = "rank",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     few_groups: bool = False,
 ) -> DataFrame:
     """Add ``out``: 1-based row number by (``order_col``, ``tiebreak``) within

@@ -118,9 +118,15 @@ def _units(features: DataFrame) -> DataFrame:
     return features.groupBy("line_no").agg(F.max("liked").alias("liked"))
 
 
-def split_units(features: DataFrame, seed: int = 42) -> DataFrame:
-    """Stratified 80/20 split of the distinct lines of a feature table."""
-    return sp.stratified_split(_units(features), test_size=0.2, seed=seed).select("line_no", "liked", "side")
+def split_units(features: DataFrame, seed: int = 42, work_dir: str | None = None) -> DataFrame:
+    """Stratified 80/20 split of the distinct lines of a feature table.
+
+    The (line_no, liked) units are stored first: ranking makes a few passes
+    over its input, and each would otherwise rebuild the feature table.
+    """
+    work = work_dir or new_work_dir(features.sparkSession, "split_units")
+    units = save_table(_units(features), work)
+    return sp.stratified_split(units, test_size=0.2, seed=seed).select("line_no", "liked", "side")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five class-balanced cross-validation folds of the training lines."""
     t = read_star(spark, tables_dir)
     split = split_units(ft.feature_table(t.ratings, t.movies, t.viewers))
-    train = split.where(F.col("side") == "train").select("line_no", "liked")
+    train = save_table(split.where(F.col("side") == "train").select("line_no", "liked"), new_work_dir(spark, "train_units"))
     return sp.stratified_folds(train, 5).select("line_no", "liked", "fold")
 
 
