@@ -185,7 +185,7 @@ def feature_table(
     """The model input: one row per (rating line, movies row, viewers row) match.
 
     Profiles and genre shares come from all rating lines, so a line feeds its
-    own features, as in the original analysis; ``leak_free_feature_table``
+    own features (optimistic scores); ``leak_free_feature_table``
     avoids that.  Nothing is cleaned: nulls stay null.
 
     The lines are joined to movies once; the genre shares are aggregated from

@@ -36,6 +36,8 @@ def write_split_halves(lines: DataFrame, out_dir: str) -> None:
         .partitionBy("split", "half")
         .option("sep", "\t")
         .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(out_dir)
     )
 

@@ -133,3 +133,39 @@ def test_counts_and_quarantine_cover_every_line(spark):
     assert reasons == {1: "bad_user_id", 4: "field_count", 5: "bad_rating"}
     movies = {r.item_id: r.title for r in landing.parse_movies(lines).good.collect()}
     assert movies == {5: "A | B (1999)", 6: "CafÃ© (2001)"}
+
+
+def test_text_files_round_trip(spark, tmp_path):
+    from reelscore.sources import text_files as tf
+
+    t = read_table(spark, data_dir("odd"), "movies")
+    v = read_table(spark, data_dir("odd"), "viewers")
+    r = read_table(spark, data_dir("odd"), "ratings").select("user_id", "item_id", "rating", "timestamp")
+    # Text holds no distinction between null and the null tokens, so compare
+    # with the tokens turned into null, as the reader does.
+    tf.write_text(t, str(tmp_path / "catalog"), "|")
+    tf.write_text(v, str(tmp_path / "members"), "|")
+    tf.write_text(r, str(tmp_path / "ratings"), "\t")
+    want_t = tf._null_tokens(t.replace("", None), tf.NULL_TOKENS)
+    want_v = tf._null_tokens(v.replace("", None), tf.NULL_TOKENS)
+    def rows(df):
+        return sorted((tuple(x) for x in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    assert rows(tf.read_movies_text(spark, str(tmp_path / "catalog"))) == rows(want_t)
+    assert rows(tf.read_viewers_text(spark, str(tmp_path / "members"))) == rows(want_v)
+    assert rows(tf.read_ratings_text(spark, str(tmp_path / "ratings"))) == rows(r)
+    zips = {row.zip_code for row in tf.read_viewers_text(spark, str(tmp_path / "members")).collect()}
+    assert any(z and z.startswith("0") for z in zips)
+
+
+def test_delivery_counts_add_up(spark):
+    from pyspark.sql import functions as F
+
+    from reelscore.plans.loading import delivery_line_counts, quarantined_lines
+
+    tables = data_dir("odd")
+    counts = delivery_line_counts(spark, tables)
+    assert counts.where(F.col("read") != F.col("good") + F.col("bad") + F.col("skipped")).count() == 0
+    lines = read_table(spark, tables, "landing_lines")
+    assert counts.agg(F.sum("read")).first()[0] == lines.count()
+    assert quarantined_lines(spark, tables).count() == counts.agg(F.sum("bad")).first()[0]
