@@ -44,11 +44,24 @@ class Prepared:
         return self.rows.where(F.col("side") == "test")
 
 
+def _training_partitions(spark: SparkSession) -> int:
+    """At least one partition per core: tree training runs one task per partition."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def _scaled(sanitized: DataFrame, sides: DataFrame, work: str) -> DataFrame:
+    """Scale with training statistics and store the rows, spread for training.
+
+    Adaptive execution may coalesce a small result into one partition; the
+    rows are redistributed so every core trains on a share of them.
+    """
+    spark = sanitized.sparkSession
     rows = sanitized.join(sides.select("line_no", "side"), "line_no")
     stats = save_table(scaler_stats(rows.where(F.col("side") == "train")), f"{work}/scaler_stats")
     scaled = apply_scaler(rows, stats).select("line_no", "liked", "side", *FEATURES)
-    return md.vectorize(save_table(scaled, f"{work}/scaled_features"))
+    spread = scaled.repartition(_training_partitions(spark), "line_no")
+    return md.vectorize(save_table(spread, f"{work}/scaled_features"))
 
 
 def prepare(spark: SparkSession, tables_dir: str, work: str | None = None) -> Prepared:
