@@ -15,6 +15,7 @@ from reelscore.operators import features as ft
 from reelscore.operators import splits as sp
 from reelscore.plans.sqlparts import FEATURE_CTES
 from reelscore.sources.tables import read_star
+from reelscore.storage import new_work_dir, save_table
 
 RULES = ["item_mean", "user_mean"]
 
@@ -173,7 +174,8 @@ def holdout_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     are predicted liked when that mean is at least 3.
     """
     lines = read_star(spark, tables_dir).ratings.select("line_no", "user_id", "rating")
-    sides = sp.per_user_holdout(lines, 1, 10, 100000)
+    numbered = save_table(sp.number_by_user(lines), new_work_dir(spark, "user_numbering"))
+    sides = sp.holdout_side(numbered, 1, 10, 100000)
     base_mean = (
         sides.where((F.col("side") == "base") & F.col("user_id").isNotNull())
         .groupBy("user_id").agg(F.avg("rating").alias("_m"))

@@ -31,7 +31,9 @@ FROM ratings
 def per_user_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's first ten lines (file order) as test, capped at 100,000 lines."""
     lines = read_star(spark, tables_dir).ratings.select("line_no", "user_id")
-    return sp.per_user_holdout(lines, 1, 10, 100000).select("line_no", "user_id", "n", "side")
+    # The numbering is stored once: ranking the candidates makes a few passes.
+    numbered = save_table(sp.number_by_user(lines), new_work_dir(spark, "user_numbering"))
+    return sp.holdout_side(numbered, 1, 10, 100000).select("line_no", "user_id", "n", "side")
 
 
 def _holdout_sql(start: int, stop: int, cap: int) -> str:
@@ -92,7 +94,7 @@ def write_holdout_splits(spark: SparkSession, tables_dir: str, output_dir: str |
     """Write the per-user holdouts ua (lines 1-10) and ub (11-20) as sorted TSV; return counts."""
     out = output_dir or new_work_dir(spark, "holdout_splits")
     lines = read_star(spark, tables_dir).ratings.select(*RATING_LINE)
-    numbered = sp.number_by_user(lines)
+    numbered = save_table(sp.number_by_user(lines), f"{out}_numbering")
     sides = sp.holdout_side(numbered, 1, 10, 100000, out="ua")
     sides = sp.holdout_side(sides, 11, 20, 100000, out="ub")
     tagged = sides.select(

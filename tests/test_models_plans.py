@@ -45,3 +45,13 @@ def test_scan_prunes_columns(spark):
     df = pf.user_profile(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_row_numbers_never_use_one_window_over_all_rows(spark):
+    from reelscore.operators import ranking
+
+    lines = spark.range(1, 5001).select(F.col("id").alias("line_no"), (F.col("id") % 3).alias("user_id"))
+    ranked = ranking.rank_within(lines, "line_no", ["user_id"], out="n")
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    numbering = [ln for ln in plan.splitlines() if "row_number()" in ln and "AS _rn" in ln]
+    assert numbering and all("_bkt" in ln.split("AS _rn")[1] for ln in numbering)
