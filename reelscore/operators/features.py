@@ -9,10 +9,11 @@ Plan shape of ``feature_table`` (two shuffles of the rating lines):
 Profiles and genre shares are grouped aggregates, so Spark combines them
 map-side before the shuffle: a movie that holds a third of all lines sends one
 partial row per map task, not a third of the data.  The two joins of the fact
-table are plain equi-joins; adaptive execution turns them into broadcast joins
-when the measured dimension side is small and otherwise splits a skewed key's
-partition across tasks (``spark.sql.adaptive.skewJoin.enabled``).  Nothing is
-forced to broadcast, because dimension tables grow with the data.
+table are salted equi-joins (``reelscore.operators.skew``): a key with more
+than about a million lines is spread over several tasks, and adaptive
+execution still turns a join into a broadcast join when the measured
+dimension side is small.  No dimension is forced to broadcast, because
+dimension tables grow with the data.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import clean_number, gender_code, liked_flag, ratio_or, set_flag
+from reelscore.operators.skew import hot_from_counts, hot_keys, salted_join
 from reelscore.schema import FEATURES, GENRES, NUMERIC_FEATURES
 
 RATING_LINE = ["line_no", "user_id", "item_id", "rating", "timestamp"]
@@ -69,7 +71,7 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     A repeated movies row yields one output row each; a null id matches
     nothing.
     """
-    return ratings.select(*RATING_LINE).join(movies, "item_id", "inner").select(
+    return salted_join(ratings.select(*RATING_LINE), movies, "item_id").select(
         *RATING_LINE, *[c for c in movies.columns if c != "item_id"]
     )
 
@@ -78,7 +80,7 @@ def enriched_ratings(ratings: DataFrame, movies: DataFrame, viewers: DataFrame)
     """Star join of rating lines with movie and viewer rows, plus ``liked``."""
     rm = ratings_with_movies(ratings, movies)
     v = viewers.select("user_id", "age", "gender", "occupation", "zip_code")
-    return rm.join(v, "user_id", "inner").select(
+    return salted_join(rm, v, "user_id", hot=hot_keys(ratings, "user_id")).select(
         *RATING_LINE,
         *[c for c in movies.columns if c != "item_id"],
         "age", "gender", "occupation", "zip_code",
@@ -115,8 +117,8 @@ def genre_preferences(ratings: DataFrame, movies: DataFrame, genres: list[str] =
     and one user's shares can add up to more than 100.
     """
     per_item = movie_genre_counts(movies, genres)
-    lines = ratings.where(F.col("user_id").isNotNull()).select("user_id", "item_id")
-    joined = lines.join(per_item, "item_id", "left")
+    lines = ratings.where(F.col("user_id").isNotNull()).select("line_no", "user_id", "item_id")
+    joined = salted_join(lines, per_item, "item_id", how="left")
     agg = joined.groupBy("user_id").agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("_den"),
         *[F.coalesce(F.sum(f"_n_{g}"), F.lit(0)).alias(f"_n_{g}") for g in genres],
@@ -133,10 +135,11 @@ def genre_match_expr(genres: list[str] = GENRES):
 def rating_gap(ratings: DataFrame) -> DataFrame:
     """|user mean - movie mean| per line with non-null user and item ids."""
     lines = ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    with_user = salted_join(
+        lines.select("line_no", "user_id", "item_id"), user_profile(ratings).select("user_id", "user_avg_rating"), "user_id"
+    )
     return (
-        lines.select("line_no", "user_id", "item_id")
-        .join(user_profile(ratings).select("user_id", "user_avg_rating"), "user_id")
-        .join(movie_profile(ratings).select("item_id", "movie_avg_rating"), "item_id")
+        salted_join(with_user, movie_profile(ratings).select("item_id", "movie_avg_rating"), "item_id")
         .select(
             "line_no", "user_id", "item_id",
             F.abs(F.col("user_avg_rating") - F.col("movie_avg_rating")).alias("rating_diff"),
@@ -148,7 +151,7 @@ def genre_match_scores(ratings: DataFrame, movies: DataFrame, genres: list[str]
     """``genre_match_score`` per rating-movie row with a non-null user."""
     rm = ratings_with_movies(ratings.where(F.col("user_id").isNotNull()), movies)
     prefs = genre_preferences(ratings, movies, genres)
-    return rm.join(prefs, "user_id").select(
+    return salted_join(rm, prefs, "user_id", hot=hot_keys(ratings, "user_id")).select(
         "line_no", "user_id", "item_id", genre_match_expr(genres).alias("genre_match_score")
     )
 
@@ -192,13 +195,18 @@ def feature_table(
     that same join (Spark reuses its exchange), and the result is joined to
     the per-user table, so the rating lines are shuffled twice in all.
     """
-    items = movies.select("item_id", *genres).join(movie_profile(ratings), "item_id")
-    lines_movies = _keyed_lines(ratings).join(items, "item_id")
+    item_stats = movie_profile(ratings)
+    user_stats = user_profile(ratings)
+    items = movies.select("item_id", *genres).join(item_stats, "item_id")
+    keyed = _keyed_lines(ratings)
+    lines_movies = salted_join(keyed, items, "item_id", hot=hot_from_counts(item_stats, "item_id", "movie_num_ratings"))
     shares = lines_movies.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_den"), *[F.sum(set_flag(g)).alias(f"_n_{g}") for g in genres]
     ).select("user_id", *_genre_share_columns("_den", genres))
-    users = _viewer_side(viewers).join(user_profile(ratings), "user_id").join(shares, "user_id")
-    return _with_scores(lines_movies.join(users, "user_id"), genres)
+    users = _viewer_side(viewers).join(user_stats, "user_id").join(shares, "user_id")
+    # Hot keys come from the profiles' counts, which the job computes anyway.
+    hot_users = hot_from_counts(user_stats, "user_id", "user_num_ratings")
+    return _with_scores(salted_join(lines_movies, users, "user_id", hot=hot_users), genres)
 
 
 def leak_free_feature_table(
@@ -230,7 +238,8 @@ def leak_free_feature_table(
     users = users.select("user_id", "age", "gender_encoded", *zero_if_absent(users, "_hu", user_cols, hist_users))
     items = movies.select("item_id", *genres).join(hist_items.withColumn("_hi", F.lit(True)), "item_id", "left")
     items = items.select("item_id", *genres, *zero_if_absent(items, "_hi", item_cols, hist_items))
-    rows = _keyed_lines(ratings, list(extra)).join(items, "item_id").join(users, "user_id")
+    keyed = _keyed_lines(ratings, list(extra))
+    rows = salted_join(salted_join(keyed, items, "item_id"), users, "user_id", hot=hot_keys(keyed, "user_id"))
     return _with_scores(rows, genres, list(extra))
 
 

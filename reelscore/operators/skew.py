@@ -1,0 +1,85 @@
+"""Equi-joins that spread a hot key over many tasks (salting).
+
+Adaptive execution splits a skewed partition only when both join inputs are
+fresh shuffles; a dimension that arrives already partitioned by the key (for
+example right after a grouped aggregate) defeats it, and a key holding a
+third of the fact rows would then be joined by one task.  ``salted_join``
+handles that case explicitly:
+
+1. ``hot_keys`` counts fact rows per key (combined map-side) and keeps keys
+   with more than ``rows_per_task`` rows, each with ``ceil(rows /
+   rows_per_task)`` salts.  At most ``total_rows / rows_per_task`` keys
+   qualify, which bounds the table that is broadcast.
+2. Fact rows of a hot key get a salt from a hash of a row column; other rows
+   get salt 0.
+3. Dimension rows of a hot key are repeated once per salt.
+4. The join runs on (key, salt), so a hot key's rows spread over its salts.
+
+The plan stays lazy; with no hot key every row gets salt 0 and the join is
+the plain one.  The result equals the plain join, for inner and left joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK_CONF = "reelscore.skew.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+
+def rows_per_task(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def hot_keys(fact: DataFrame, key: str, limit: int | None = None) -> DataFrame:
+    """(key, _salts) for keys with more than ``limit`` fact rows."""
+    limit = limit or rows_per_task(fact)
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > limit).select(
+        key, F.ceil(F.col("_n") / F.lit(limit)).cast("int").alias("_salts")
+    )
+
+
+def hot_from_counts(counts: DataFrame, key: str, count_col: str, limit: int | None = None) -> DataFrame:
+    """(key, _salts) from an existing per-key count, such as a profile's.
+
+    Reusing an aggregate the job computes anyway saves a pass over the fact
+    rows; the count only steers the salting, so an approximate one is fine.
+    """
+    limit = limit or rows_per_task(counts)
+    return counts.where(F.col(count_col) > limit).select(
+        key, F.ceil(F.col(count_col) / F.lit(limit)).cast("int").alias("_salts")
+    )
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    salt_from: str = "line_no",
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """``fact`` joined to ``dim`` on ``key``, hot keys spread over several tasks.
+
+    ``salt_from`` names a fact column that varies within a key (a line id).
+    """
+    hot = hot if hot is not None else hot_keys(fact, key)
+    # The hot-key table holds at most fact_rows / rows_per_task rows.
+    hot_b = F.broadcast(hot)
+    salted_fact = fact.join(hot_b, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(F.col(salt_from)), F.col("_salts").cast("long")).cast("int")
+        ),
+    ).drop("_salts")
+    salted_dim = dim.join(hot_b, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_salts") - 1)
+            )
+        ),
+    ).drop("_salts")
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
