@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscore.operators.upsert import latest_per_key, upsert
-from reelscore.operators.features import user_profile
+from reelscore.operators.features import movie_profile, user_profile
 from reelscore.plans.loading import merge_into_table
 from reelscore.plans.refresh import stored_profiles, write_part
 from reelscore.schema import RATINGS_SCHEMA
@@ -60,6 +60,21 @@ def test_incremental_refresh_matches_full_recompute(spark):
         assert got[u].user_rating_std == pytest.approx(w.user_rating_std)
 
 
+def test_stream_movie_profiles_equal_batch_profiles(spark):
+    # Movie 1 holds most lines, arrives in every file and has null ratings.
+    rows = [(n, n % 5, 1 if n % 3 else n % 4 + 2, n % 6 if n % 6 else None, 0, n) for n in range(1, 40)]
+    lines = _lines(spark, rows)
+    src = _stage(spark, lines, [(1, 15), (15, 30), (30, 40)])
+    work = tempfile.mkdtemp(prefix="mprof-")
+    got = {r.item_id: r for r in jobs.stream_movie_profiles(spark, src, f"{work}/p", f"{work}/c").collect()}
+    want = {r.item_id: r for r in movie_profile(lines).collect()}
+    assert set(got) == set(want)
+    for m, w in want.items():
+        assert got[m].movie_num_ratings == w.movie_num_ratings
+        assert got[m].movie_avg_rating == pytest.approx(w.movie_avg_rating)
+        assert got[m].movie_rating_std == pytest.approx(w.movie_rating_std)
+
+
 def _stage(spark, lines, chunks):
     src = tempfile.mkdtemp(prefix="arrivals-")
     for i, (lo, hi) in enumerate(chunks):
@@ -110,3 +125,18 @@ def test_stream_profiles_equal_batch_profiles(spark):
     for u, w in want.items():
         assert got[u].user_avg_rating == pytest.approx(w.user_avg_rating)
         assert got[u].user_rating_std == pytest.approx(w.user_rating_std)
+
+
+def test_stream_movie_profiles_equal_batch_profiles(spark):
+    # Movie 1 holds most lines, arrives in every file and has null ratings.
+    rows = [(n, n % 5, 1 if n % 3 else n % 4 + 2, n % 6 if n % 6 else None, 0, n) for n in range(1, 40)]
+    lines = _lines(spark, rows)
+    src = _stage(spark, lines, [(1, 15), (15, 30), (30, 40)])
+    work = tempfile.mkdtemp(prefix="mprof-")
+    got = {r.item_id: r for r in jobs.stream_movie_profiles(spark, src, f"{work}/p", f"{work}/c").collect()}
+    want = {r.item_id: r for r in movie_profile(lines).collect()}
+    assert set(got) == set(want)
+    for m, w in want.items():
+        assert got[m].movie_num_ratings == w.movie_num_ratings
+        assert got[m].movie_avg_rating == pytest.approx(w.movie_avg_rating)
+        assert got[m].movie_rating_std == pytest.approx(w.movie_rating_std)
