@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import clean_number, gender_code, liked_flag, ratio_or, set_flag
@@ -126,6 +126,50 @@ def genre_preferences(ratings: DataFrame, movies: DataFrame, genres: list[str] =
     return agg.select("user_id", *_genre_share_columns("_den", genres))
 
 
+def genre_share_drift(
+    ratings: DataFrame, movies: DataFrame, initial: Column, genres: list[str] = GENRES
+) -> DataFrame:
+    """Per user and genre: the share among the initial lines, among all lines,
+    and the change between them.
+
+    ``initial`` marks the lines of the initial load (a null counts as not
+    initial).  Shares follow ``genre_preferences``; ``initial_pct`` and
+    ``change`` are null for a user with no initial line.  Both shares come
+    from one join and one grouped aggregate with conditional sums, so the
+    lines are shuffled once; the long result has one row per user and genre.
+    """
+    per_item = movie_genre_counts(movies, genres)
+    lines = ratings.where(F.col("user_id").isNotNull()).select(
+        "line_no", "user_id", "item_id", F.coalesce(initial, F.lit(False)).alias("_init")
+    )
+    joined = salted_join(lines, per_item, "item_id", how="left")
+    init = F.col("_init")
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    agg = joined.groupBy("user_id").agg(
+        F.count_if(init).alias("_lines0"),
+        total(F.when(init, F.col("_copies"))).alias("_den0"),
+        total("_copies").alias("_den1"),
+        *[total(F.when(init, F.col(f"_n_{g}"))).alias(f"_a_{g}") for g in genres],
+        *[total(f"_n_{g}").alias(f"_b_{g}") for g in genres],
+    )
+
+    def share(n, den):
+        return F.when(F.col(den) > 0, F.col(n) * F.lit(100.0) / F.col(den)).otherwise(F.lit(0.0))
+
+    long = agg.select("user_id", F.inline(F.array(*[
+        F.struct(
+            F.lit(g).alias("genre"),
+            F.when(F.col("_lines0") > 0, share(f"_a_{g}", "_den0")).alias("initial_pct"),
+            share(f"_b_{g}", "_den1").alias("refreshed_pct"),
+        )
+        for g in genres
+    ])))
+    return long.withColumn("change", F.col("refreshed_pct") - F.col("initial_pct"))
+
+
 def genre_match_expr(genres: list[str] = GENRES):
     """Sum over genres of ``pct_g * flag_g``; a null flag adds 0."""
     terms = [F.col(f"pct_{g}") * set_flag(g) for g in genres]

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscore.operators.upsert import latest_per_key, upsert
-from reelscore.operators.features import movie_profile, user_profile
+from reelscore.operators.features import genre_share_drift, movie_profile, user_profile
 from reelscore.plans.loading import merge_into_table
-from reelscore.plans.refresh import stored_profiles, write_part
-from reelscore.schema import RATINGS_SCHEMA
+from reelscore.plans.refresh import initial_load, stored_profiles, write_part
+from reelscore.schema import ALL_GENRES, MOVIE_ATTRIBUTES, MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelscore.streaming import jobs
 
 
@@ -140,3 +140,37 @@ def test_stream_movie_profiles_equal_batch_profiles(spark):
         assert got[m].movie_num_ratings == w.movie_num_ratings
         assert got[m].movie_avg_rating == pytest.approx(w.movie_avg_rating)
         assert got[m].movie_rating_std == pytest.approx(w.movie_rating_std)
+
+
+def _movie(item, **flags):
+    return (item, *[None] * len(MOVIE_ATTRIBUTES), *[flags.get(g, 0) for g in ALL_GENRES])
+
+
+def test_genre_share_drift_by_hand(spark):
+    utc = dt.timezone.utc
+    before, after = dt.datetime(2026, 9, 1, tzinfo=utc), dt.datetime(2026, 11, 1, tzinfo=utc)
+    movies = spark.createDataFrame(
+        # Movie 2 has two rows (drama, then comedy); movie 99 is unknown.
+        [_movie(1, action=1), _movie(2, drama=1), _movie(2, comedy=1), _movie(3, action=1, drama=1)],
+        MOVIES_SCHEMA,
+    )
+    lines = spark.createDataFrame(
+        [
+            (1, 10, 1, 4, 0, before), (2, 10, 2, 3, 0, before), (3, 10, 3, 5, 0, after),
+            (4, 10, 99, 2, 0, after), (5, 20, 1, 4, 0, after), (6, 30, 2, None, 0, None),
+            (7, None, 1, 5, 0, before),
+        ],
+        RATINGS_SCHEMA,
+    )
+    got = {(r.user_id, r.genre): r for r in genre_share_drift(lines, movies, initial_load()).collect()}
+    assert len(got) == 3 * (len(ALL_GENRES) - 1)
+    third = 100.0 / 3
+    # User 10: three movie rows before the cut, four in all (movie 99 adds none).
+    for g, (i, r) in {"action": (third, 50.0), "drama": (third, 50.0), "comedy": (third, 25.0), "war": (0.0, 0.0)}.items():
+        row = got[(10, g)]
+        assert row.initial_pct == pytest.approx(i) and row.refreshed_pct == pytest.approx(r)
+        assert row.change == pytest.approx(r - i)
+    # Users 20 (only after the cut) and 30 (no arrival time) have no initial load.
+    assert got[(20, "action")].initial_pct is None and got[(20, "action")].refreshed_pct == 100.0
+    assert got[(20, "action")].change is None
+    assert got[(30, "drama")].refreshed_pct == 50.0 and got[(30, "comedy")].refreshed_pct == 50.0
