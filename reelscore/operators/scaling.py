@@ -9,18 +9,24 @@ from reelscore.schema import FEATURES
 
 
 def scaler_stats(train: DataFrame, feature_cols: list[str] = FEATURES) -> DataFrame:
-    """Per feature (model order): mean and population std over ``train`` (one scan)."""
-    wide = train.agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(feature_cols)],
-        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(feature_cols)],
-    )
-    return wide.select(F.inline(F.array(*[
+    """Per feature (``position`` in model order): mean and population std over ``train``.
+
+    Each row is unpivoted to one (position, value) cell per feature and the
+    cells are grouped by position, in one scan.  A single aggregate over all
+    features would need more buffer fields than generated code allows and
+    run interpreted; grouped by position it stays in generated code and
+    combines map-side to one row per feature and task.
+    """
+    cells = train.select(F.inline(F.array(*[
         F.struct(
             F.lit(i + 1).alias("position"), F.lit(c).alias("feature"),
-            F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
+            F.col(c).cast("double").alias("_v"),
         )
         for i, c in enumerate(feature_cols)
     ])))
+    return cells.groupBy("position", "feature").agg(
+        F.avg("_v").alias("mean"), F.stddev_pop("_v").alias("std")
+    )
 
 
 def apply_scaler(df: DataFrame, stats: DataFrame, feature_cols: list[str] = FEATURES) -> DataFrame:
