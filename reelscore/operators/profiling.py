@@ -46,7 +46,14 @@ def numeric_summary(df: DataFrame, col: str) -> DataFrame:
 
 
 def quartiles(df: DataFrame, col: str) -> DataFrame:
-    """n and exact Q1, median, Q3 with linear interpolation between neighbours."""
+    """n and exact Q1, median, Q3 with linear interpolation between neighbours.
+
+    Spark's exact percentile keeps a value-to-frequency map, so its memory
+    follows the number of distinct values, not rows.  That suits ages and
+    per-key line counts (k distinct counts need at least 1 + 2 + ... + k
+    lines, so there are at most about sqrt(2 * lines) of them); columns with
+    many distinct values belong to ``approx_quartiles``.
+    """
     q = F.percentile(F.col(col), F.array(*[F.lit(p) for p in QUARTILES]))
     return df.where(F.col(col).isNotNull()).agg(F.count(col).alias("n"), q.alias("_q")).select(
         "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
