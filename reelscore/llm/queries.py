@@ -7,7 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.llm import exact_dedup, language_id, token_counts, token_files
+from reelscore.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    mixing,
+    token_counts,
+    token_files,
+)
 from reelscore.sources.tables import table_path
 from reelscore.storage import new_work_dir
 
@@ -35,6 +42,18 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return decontamination.contaminated_windows(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of them is held out of training."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _remainder(5) == 0)
