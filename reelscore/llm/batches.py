@@ -60,7 +60,9 @@ def mix64(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[1], np.full(n, 0x9E3779B97F4A7C15)]).astype(np.uint64))
+    steps = np.full(n + 1, 0x9E3779B97F4A7C15, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 _BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64))

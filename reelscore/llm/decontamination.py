@@ -66,11 +66,12 @@ def simhash(hashes: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.when(bit(i), "1").otherwise("0"))
 
 
-def fingerprint_blocks(hashes: Column, radius: int = RADIUS) -> Column:
-    """The fingerprint cut into ``radius`` + 1 blocks, as (place, bits) texts."""
-    bits = F.array_join(simhash(hashes), "")
-    parts = [F.substring(bits, first + 1, width) for first, width in (_block(b, radius + 1) for b in range(radius + 1))]
-    return F.array(*parts)
+def fingerprint_blocks(rows: DataFrame, words: str, radius: int) -> DataFrame:
+    """One row per block of the fingerprint: its place ``block`` and its ``bits``."""
+    rows = rows.withColumn("word_hashes", F.transform(words, lambda w: F.xxhash64(w)))
+    rows = rows.withColumn("fingerprint", F.array_join(simhash(F.col("word_hashes")), ""))
+    parts = [F.substring("fingerprint", first + 1, width) for first, width in (_block(b, radius + 1) for b in range(radius + 1))]
+    return rows.select("*", F.posexplode_outer(F.array(*parts)).alias("block", "bits")).drop("word_hashes", "fingerprint")
 
 
 def _counted(rows: DataFrame, key: str, words: str) -> DataFrame:
@@ -114,13 +115,9 @@ def contaminated_windows(
     windows = save_table(windows, new_work_dir(spark, "benchmark-windows"))
     distinct = windows.groupBy("window", "length").agg(F.first("window_words").alias("window_words"))
 
-    def blocks(rows: DataFrame, key: str, words: str) -> DataFrame:
-        rows = rows.withColumn("word_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-        return rows.select(key, "length", F.posexplode(fingerprint_blocks(F.col("word_hashes"), radius)).alias("block", "bits"))
-
     candidates = (
-        blocks(distinct, "window", "window_words")
-        .join(blocks(items.dropDuplicates(["item_key"]), "item_key", "item_words"), ["length", "block", "bits"])
+        fingerprint_blocks(distinct, "window_words", radius)
+        .join(fingerprint_blocks(items.dropDuplicates(["item_key"]), "item_words", radius), ["length", "block", "bits"])
         .select("window", "item_key").distinct()
     )
     in_window = _counted(distinct.dropDuplicates(["window"]), "window", "window_words")

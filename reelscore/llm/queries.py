@@ -12,8 +12,10 @@ from reelscore.llm import (
     exact_dedup,
     language_id,
     mixing,
+    near_dedup,
     token_counts,
     token_files,
+    toxicity,
 )
 from reelscore.sources.tables import table_path
 from reelscore.storage import new_work_dir
@@ -54,6 +56,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by a similarity of 85% or more of their three-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of them is held out of training."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _remainder(5) == 0)
@@ -68,3 +75,11 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=1
     )
     return token_files.read_token_files(spark, path)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of them is held out of training."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _remainder(3) == 1)
+    labels = _table(spark, tables_dir, "labels").where(_remainder(3) != 1)
+    model = toxicity.fit_toxicity_model(docs.where(~F.col("held_out")), labels)
+    return toxicity.score_toxicity(docs, model, keep=["held_out"]).select("doc_id", "held_out", "score", "predicted", "spans")
