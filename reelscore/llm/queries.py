@@ -11,8 +11,10 @@ from reelscore.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    main_text,
     mixing,
     near_dedup,
+    quality,
     token_counts,
     token_files,
     toxicity,
@@ -83,3 +85,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where(_remainder(3) != 1)
     model = toxicity.fit_toxicity_model(docs.where(~F.col("held_out")), labels)
     return toxicity.score_toxicity(docs, model, keep=["held_out"]).select("doc_id", "held_out", "score", "predicted", "spans")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts and markup."""
+    pages = _table(spark, tables_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_page_weights(pages))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good."""
+    docs = _table(spark, tables_dir, "documents")
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    model = quality.fit_trusted_model(docs.join(trusted, "doc_id", "left_semi"))
+    return quality.score_quality(docs, model, trusted)
