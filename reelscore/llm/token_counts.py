@@ -26,7 +26,7 @@ PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_LENGTH = 64
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,27 @@ ESCAPE_LOW, ESCAPE_HIGH = 14, 15  # the low 60 bits of a wide id, then its high
 COUNTS = np.append(60 // WIDTHS, [1, 0])
 PAYLOAD = np.uint64((1 << 60) - 1)
 BLOCK_IDS = 1024
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
+
+
+def _selectors(ids: np.ndarray) -> np.ndarray:
+    """For each place, the selector that packs most of the ids from there on.
+
+    Blocks are rows, padded with narrow ids, so their last word may be partly
+    empty.  The widest of the next n ids follows from that of fewer ids.
+    """
+    bits = np.frexp(ids.astype(np.float64))[1]
+    width_class = np.searchsorted(WIDTHS, np.arange(66)).astype(np.uint8)
+    widest = np.zeros((-(-len(ids) // BLOCK_IDS), BLOCK_IDS + COUNTS[0]), np.uint8)
+    widest[np.arange(len(ids)) // BLOCK_IDS, np.arange(len(ids)) % BLOCK_IDS] = width_class[bits]
+    selector, covered = np.full(widest.shape, ESCAPE_LOW, np.uint8), 1
+    for s in range(len(WIDTHS) - 1, -1, -1):
+        while covered < COUNTS[s]:
+            ahead = min(covered, COUNTS[s] - covered)
+            widest[:, :-ahead] = np.maximum(widest[:, :-ahead], widest[:, ahead:])
+            covered += ahead
+        selector[widest <= s] = s
+    return selector[:, :BLOCK_IDS].reshape(-1)[: len(ids)].astype(np.int64)
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,19 +63,12 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(ids)
     place = np.arange(n)
     block_end = np.minimum((place // BLOCK_IDS + 1) * BLOCK_IDS, n)
-    selector = np.full(n, ESCAPE_LOW)
-    step = np.ones(n, np.int64)
-    for s in range(len(WIDTHS) - 1, -1, -1):
-        wide = np.flatnonzero(ids >> np.uint64(WIDTHS[s]))
-        next_wide = np.append(wide, n)[np.searchsorted(wide, place)]
-        fits = np.minimum(next_wide, block_end) >= np.minimum(place + COUNTS[s], block_end)
-        selector[fits] = s
-        step[fits] = np.minimum(COUNTS[s], block_end[fits] - place[fits])
+    selector = _selectors(ids)
     at = place[::BLOCK_IDS]
     firsts = []  # one word of every block at a time
     while len(at):
         firsts.append(at)
-        ends, at = block_end[at], at + step[at]
+        ends, at = block_end[at], at + COUNTS[selector[at]]
         at = at[at < ends]
     first = np.sort(np.concatenate(firsts)) if firsts else place
     chosen = selector[first]
@@ -132,13 +146,13 @@ class WordIds:
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         if new:
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
             self.ids = np.concatenate([self.ids, flat])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         for p in pieces:
             p.append(b"\n")
         per_text = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        piece = np.fromiter((i for p in pieces for i in map(self.index.__getitem__, p)), np.int64, int(per_text.sum()))
+        piece = np.fromiter(map(self.index.__getitem__, chain.from_iterable(pieces)), np.int64, int(per_text.sum()))
         first, size = self.starts[piece], self.starts[piece + 1] - self.starts[piece]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
