@@ -99,8 +99,8 @@ def mix_sources(
     finish = F.try_divide(F.col("sent") + F.col("pass") * F.col("source_size"), "target")
     copies = queued.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
     copies = copies.withColumn("finish_time", F.coalesce(finish, F.lit(0.0)))
-    # The targets add up to the budget, so it is spent close to time 1.
-    slot = F.floor(F.least("finish_time", F.lit(2.0)) * (1 << SLOT_BITS))
+    # The targets add up to the budget, so it is spent close to time 1; slots widen after it.
+    slot = F.floor(F.log2(F.col("finish_time") + 1) * (1 << SLOT_BITS))
     spent = running_total(copies, [], slot, ["finish_time", "source", "shuffle", "id"], "size", "spent")
     budget = rows.agg(F.sum("size").alias("budget"))
     return (
