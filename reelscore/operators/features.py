@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import clean_number, gender_code, liked_flag, ratio_or, set_flag
-from reelscore.operators.skew import hot_from_counts, hot_keys, salted_join
 from reelscore.schema import FEATURES, GENRES, NUMERIC_FEATURES
+from reelscore.storage import new_work_dir, save_table
 
 RATING_LINE = ["line_no", "user_id", "item_id", "rating", "timestamp"]
 
@@ -71,7 +71,7 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     A repeated movies row yields one output row each; a null id matches
     nothing.
     """
-    return salted_join(ratings.select(*RATING_LINE), movies, "item_id").select(
+    return ratings.select(*RATING_LINE).join(movies, "item_id").select(
         *RATING_LINE, *[c for c in movies.columns if c != "item_id"]
     )
 
@@ -80,7 +80,7 @@ def enriched_ratings(ratings: DataFrame, movies: DataFrame, viewers: DataFrame)
     """Star join of rating lines with movie and viewer rows, plus ``liked``."""
     rm = ratings_with_movies(ratings, movies)
     v = viewers.select("user_id", "age", "gender", "occupation", "zip_code")
-    return salted_join(rm, v, "user_id", hot=hot_keys(ratings, "user_id")).select(
+    return rm.join(v, "user_id").select(
         *RATING_LINE,
         *[c for c in movies.columns if c != "item_id"],
         "age", "gender", "occupation", "zip_code",
@@ -118,7 +118,7 @@ def genre_preferences(ratings: DataFrame, movies: DataFrame, genres: list[str] =
     """
     per_item = movie_genre_counts(movies, genres)
     lines = ratings.where(F.col("user_id").isNotNull()).select("line_no", "user_id", "item_id")
-    joined = salted_join(lines, per_item, "item_id", how="left")
+    joined = lines.join(per_item, "item_id", "left")
     agg = joined.groupBy("user_id").agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("_den"),
         *[F.coalesce(F.sum(f"_n_{g}"), F.lit(0)).alias(f"_n_{g}") for g in genres],
@@ -142,7 +142,7 @@ def genre_share_drift(
     lines = ratings.where(F.col("user_id").isNotNull()).select(
         "line_no", "user_id", "item_id", F.coalesce(initial, F.lit(False)).alias("_init")
     )
-    joined = salted_join(lines, per_item, "item_id", how="left")
+    joined = lines.join(per_item, "item_id", "left")
     init = F.col("_init")
 
     def total(c):
@@ -179,11 +179,10 @@ def genre_match_expr(genres: list[str] = GENRES):
 def rating_gap(ratings: DataFrame) -> DataFrame:
     """|user mean - movie mean| per line with non-null user and item ids."""
     lines = ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    with_user = salted_join(
-        lines.select("line_no", "user_id", "item_id"), user_profile(ratings).select("user_id", "user_avg_rating"), "user_id"
-    )
+    users = user_profile(ratings).select("user_id", "user_avg_rating")
+    movies = movie_profile(ratings).select("item_id", "movie_avg_rating")
     return (
-        salted_join(with_user, movie_profile(ratings).select("item_id", "movie_avg_rating"), "item_id")
+        lines.select("line_no", "user_id", "item_id").join(users, "user_id").join(movies, "item_id")
         .select(
             "line_no", "user_id", "item_id",
             F.abs(F.col("user_avg_rating") - F.col("movie_avg_rating")).alias("rating_diff"),
@@ -195,7 +194,7 @@ def genre_match_scores(ratings: DataFrame, movies: DataFrame, genres: list[str]
     """``genre_match_score`` per rating-movie row with a non-null user."""
     rm = ratings_with_movies(ratings.where(F.col("user_id").isNotNull()), movies)
     prefs = genre_preferences(ratings, movies, genres)
-    return salted_join(rm, prefs, "user_id", hot=hot_keys(ratings, "user_id")).select(
+    return rm.join(prefs, "user_id").select(
         "line_no", "user_id", "item_id", genre_match_expr(genres).alias("genre_match_score")
     )
 
@@ -235,22 +234,22 @@ def feature_table(
     own features (optimistic scores); ``leak_free_feature_table``
     avoids that.  Nothing is cleaned: nulls stay null.
 
-    The lines are joined to movies once; the genre shares are aggregated from
-    that same join (Spark reuses its exchange), and the result is joined to
-    the per-user table, so the rating lines are shuffled twice in all.
+    The per-movie and per-user tables are stored first, below the checkpoint
+    folder; the rating lines are then joined to both in one pass.
     """
     item_stats = movie_profile(ratings)
     user_stats = user_profile(ratings)
     items = movies.select("item_id", *genres).join(item_stats, "item_id")
     keyed = _keyed_lines(ratings)
-    lines_movies = salted_join(keyed, items, "item_id", hot=hot_from_counts(item_stats, "item_id", "movie_num_ratings"))
+    # Stored tables have a known size: small ones are broadcast, and beyond
+    # that a join of two plain shuffles can split a hot movie or user.
+    work = new_work_dir(ratings.sparkSession, "feature_sides")
+    lines_movies = keyed.join(save_table(items, f"{work}/items"), "item_id")
     shares = lines_movies.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_den"), *[F.sum(set_flag(g)).alias(f"_n_{g}") for g in genres]
     ).select("user_id", *_genre_share_columns("_den", genres))
     users = _viewer_side(viewers).join(user_stats, "user_id").join(shares, "user_id")
-    # Hot keys come from the profiles' counts, which the job computes anyway.
-    hot_users = hot_from_counts(user_stats, "user_id", "user_num_ratings")
-    return _with_scores(salted_join(lines_movies, users, "user_id", hot=hot_users), genres)
+    return _with_scores(lines_movies.join(save_table(users, f"{work}/users"), "user_id"), genres)
 
 
 def leak_free_feature_table(
@@ -283,7 +282,7 @@ def leak_free_feature_table(
     items = movies.select("item_id", *genres).join(hist_items.withColumn("_hi", F.lit(True)), "item_id", "left")
     items = items.select("item_id", *genres, *zero_if_absent(items, "_hi", item_cols, hist_items))
     keyed = _keyed_lines(ratings, list(extra))
-    rows = salted_join(salted_join(keyed, items, "item_id"), users, "user_id", hot=hot_keys(keyed, "user_id"))
+    rows = keyed.join(items, "item_id").join(users, "user_id")
     return _with_scores(rows, genres, list(extra))
 
 

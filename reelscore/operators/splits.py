@@ -1,19 +1,21 @@
 """Reproducible train/test splits and folds.
 
-All splits are exact in size and independent of partitioning: they rest on
-the exact ranks of ``reelscore.operators.ranking``.  Random choices use a
+All splits are exact in size and independent of partitioning.  A side or fold
+is a comparison with a few cut rows (``reelscore.operators.cuts``), so no row
+needs a rank unless the result asks for it.  Random choices use a
 seeded 64-bit hash of the row's unique key instead of a random generator, so
 a rerun (or a recomputed partition after a lost executor) picks the same rows.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.columns import floor_div
+from reelscore.operators.cuts import row_at, up_to
 from reelscore.operators.ranking import positions, rank_within
 
 
@@ -22,9 +24,13 @@ def positional_folds(lines: DataFrame, k: int = 5, order_col: str = "line_no") -
 
     Fold sizes differ by at most one and follow file order.
     """
-    n = lines.agg(F.count(F.lit(1))).scalar()
-    ranked = rank_within(lines, order_col, out="_r")
-    return ranked.withColumn("fold", (floor_div((F.col("_r") - 1) * F.lit(k), n) + 1).cast("int")).drop("_r")
+    n = lines.count()
+    last_places = {-(-f * n // k) for f in range(1, k)} if n else set()
+    cuts = {place: row_at(lines, [order_col], place) for place in last_places}
+    fold = F.lit(1)
+    for f in range(1, k if n else 1):
+        fold = fold + F.when(up_to([order_col], cuts[-(-f * n // k)]), 0).otherwise(1)
+    return lines.withColumn("fold", fold.cast("int"))
 
 
 def number_by_user(lines: DataFrame, user_col: str = "user_id", order_col: str = "line_no") -> DataFrame:
@@ -40,15 +46,12 @@ def holdout_side(
 ) -> DataFrame:
     """Add ``out``: 'test' for the first ``max_test`` lines (file order) whose
     number ``n`` lies in [start, stop], else 'base'; no cap when ``max_test <= 0``."""
-    is_candidate = F.col("n").between(start, stop)
+    test = F.coalesce(F.col("n").between(start, stop), F.lit(False))
     if max_test > 0:
-        cands = rank_within(numbered.where(is_candidate).select(order_col), order_col, out="_c")
-        taken = cands.where(F.col("_c") <= max_test).select(order_col, F.lit(True).alias("_t"))
-        numbered = numbered.join(taken, order_col, "left")
-        test = F.coalesce(F.col("_t"), F.lit(False))
-    else:
-        test = F.coalesce(is_candidate, F.lit(False))
-    return numbered.withColumn(out, F.when(test, "test").otherwise("base")).drop("_t")
+        candidates = numbered.where(test).select(order_col)
+        if candidates.count() > max_test:
+            test = test & up_to([order_col], row_at(candidates, [order_col], max_test))
+    return numbered.withColumn(out, F.when(test, "test").otherwise("base"))
 
 
 def per_user_holdout(
@@ -79,6 +82,26 @@ def _seeded_hash(seed: int, key: str, salt: str = "") -> F.Column:
     return F.xxhash64(F.lit(f"{seed}{salt}"), F.col(key))
 
 
+def training_quotas(class_sizes: dict, test_size: float = 0.2) -> dict:
+    """Training units per class of an exact split.
+
+    n_test = ceil(test_size * n); class c gets floor(n_train * n_c / n) units,
+    and the classes with the largest remainders one more each, until the
+    training side holds n_train.  Equal remainders go by class.
+    """
+    n = sum(class_sizes.values())
+    n_train = n - math.ceil(Fraction(str(test_size)) * n)
+    quotas = {c: n_train * size // n for c, size in class_sizes.items()}
+    by_remainder = sorted(class_sizes, key=lambda c: (-(n_train * class_sizes[c] % n), c))
+    for c in by_remainder[: n_train - sum(quotas.values())]:
+        quotas[c] += 1
+    return quotas
+
+
+def _class_sizes(units: DataFrame, label: str) -> dict:
+    return {r[label]: r["count"] for r in units.groupBy(label).count().orderBy(label).collect()}
+
+
 def stratified_split(
     units: DataFrame,
     label: str = "liked",
@@ -88,55 +111,43 @@ def stratified_split(
 ) -> DataFrame:
     """Seeded, exact-size split keeping class proportions; adds ``side``.
 
-    ``units`` holds one row per unit (unique ``key``).  n_test =
-    ceil(test_size * n); class c gets floor(n_train * n_c / n) training units,
-    and the classes with the largest remainders get one more each until the
-    training side holds n_train units.  Within a class, the units with the
-    smallest seeded hash of ``key`` are training units.
+    ``units`` holds one row per unit (unique ``key``) and few, non-null
+    classes.  Within a class, the units with the smallest seeded hash of
+    ``key`` are training units, as many as ``training_quotas`` says.
     """
-    frac = Fraction(str(test_size))
-    classes = units.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    total = Window.partitionBy()
-    n = F.sum("n_c").over(total)
-    n_test = floor_div(n * frac.numerator + (frac.denominator - 1), F.lit(frac.denominator))
-    quotas = classes.select(label, "n_c", (n - n_test).alias("n_train"), n.alias("n"))
-    quotas = quotas.select(
-        label,
-        floor_div(F.col("n_train") * F.col("n_c"), F.col("n")).alias("base"),
-        (F.col("n_train") * F.col("n_c") - floor_div(F.col("n_train") * F.col("n_c"), F.col("n")) * F.col("n")).alias("rem"),
-        "n_train",
-    )
-    deficit = F.col("n_train") - F.sum("base").over(total)
-    by_rem = Window.orderBy(F.col("rem").desc(), F.col(label))
-    quotas = quotas.select(
-        label, (F.col("base") + F.when(F.row_number().over(by_rem) <= deficit, 1).otherwise(0)).alias("_quota")
-    )
     hashed = units.withColumn("_h", _seeded_hash(seed, key))
-    ranked = rank_within(hashed, "_h", [label], tiebreak=[key], out="_r", few_groups=True)
-    return (
-        ranked.join(F.broadcast(quotas), label)
-        .withColumn("side", F.when(F.col("_r") <= F.col("_quota"), "train").otherwise("test"))
-        .drop("_h", "_r", "_quota")
-    )
+    train = F.lit(False)
+    for c, quota in training_quotas(_class_sizes(units, label), test_size).items():
+        if quota:
+            own = F.col(label) == c
+            train = train | (own & up_to(["_h", key], row_at(hashed.where(own), ["_h", key], quota)))
+    return hashed.withColumn("side", F.when(train, "train").otherwise("test")).drop("_h")
+
+
+def fold_sizes(class_sizes: dict, k: int) -> dict:
+    """Units of each class in each fold when all are dealt round-robin, class after class."""
+    sizes, dealt = {}, 0
+    for c, n in class_sizes.items():
+        sizes[c] = [(n - (f - dealt) % k + k - 1) // k for f in range(k)]
+        dealt += n
+    return sizes
 
 
 def stratified_folds(
     units: DataFrame, k: int = 5, label: str = "liked", key: str = "line_no", seed: int = 42
 ) -> DataFrame:
-    """Deal units to ``k`` class-balanced folds; adds ``fold``.
+    """Put units in ``k`` class-balanced folds; adds ``fold``.
 
-    Units are ordered by class, then by a seeded hash, and dealt round-robin,
-    so each class puts floor or ceil of n_c / k units in every fold and fold
-    totals differ by at most one.
+    Each class puts floor or ceil of n_c / k units in every fold and fold
+    totals differ by at most one.  Within a class, folds are consecutive runs
+    by a seeded hash of ``key``.
     """
-    classes = units.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    before = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = classes.select(label, (F.sum("n_c").over(before) - F.col("n_c")).alias("_off"))
     hashed = units.withColumn("_h", _seeded_hash(seed, key, ":fold"))
-    ranked = rank_within(hashed, "_h", [label], tiebreak=[key], out="_r", few_groups=True)
-    g = F.col("_off") + F.col("_r") - 1
-    return (
-        ranked.join(F.broadcast(offsets), label)
-        .withColumn("fold", (g - floor_div(g, F.lit(k)) * k + 1).cast("int"))
-        .drop("_h", "_r", "_off")
-    )
+    fold = F.lit(1)
+    for c, sizes in fold_sizes(_class_sizes(units, label), k).items():
+        own, last = F.col(label) == c, 0
+        for size in sizes[:-1]:
+            last += size
+            before = F.lit(False) if not last else up_to(["_h", key], row_at(hashed.where(own), ["_h", key], last))
+            fold = fold + F.when(own & ~before, 1).otherwise(0)
+    return hashed.withColumn("fold", fold.cast("int")).drop("_h")

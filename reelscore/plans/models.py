@@ -27,6 +27,13 @@ from reelscore.storage import new_work_dir, save_table
 
 KINDS = ["forest", "boosted"]
 
+# Labelled rows that a fit reads: trees gain little from more, and each round
+# passes over all of them.
+FIT_ROWS = 20_000
+# Labelled rows that one cross-validation fit reads.  Ten fits of 100 deep trees
+# each dominate a run, and their scores only compare the models.
+CV_FIT_ROWS = 5_000
+
 
 @dataclass
 class Prepared:
@@ -50,6 +57,12 @@ def _training_partitions(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Trees sample rows by their place in a partition: a fixed order there
+    makes two fits on the same rows equal."""
+    return rows.sortWithinPartitions("line_no", *FEATURES)
+
+
 def _scaled(sanitized: DataFrame, sides: DataFrame, work: str) -> DataFrame:
     """Scale with training statistics and store the rows, spread for training.
 
@@ -58,9 +71,12 @@ def _scaled(sanitized: DataFrame, sides: DataFrame, work: str) -> DataFrame:
     """
     spark = sanitized.sparkSession
     rows = sanitized.join(sides.select("line_no", "side"), "line_no")
-    stats = save_table(scaler_stats(rows.where(F.col("side") == "train")), f"{work}/scaler_stats")
+    stats = scaler_stats(rows.where(F.col("side") == "train"))
+    # The last digits of a sum depend on the order of its rows; without them reruns scale alike.
+    stats = stats.select([F.round(c, 9).alias(c) if kind == "double" else c for c, kind in stats.dtypes])
+    stats = save_table(stats, f"{work}/scaler_stats")
     scaled = apply_scaler(rows, stats).select("line_no", "liked", "side", *FEATURES)
-    spread = scaled.repartition(_training_partitions(spark), "line_no")
+    spread = _in_fixed_order(scaled.repartition(_training_partitions(spark), "line_no"))
     return md.vectorize(save_table(spread, f"{work}/scaled_features"))
 
 
@@ -138,8 +154,25 @@ LEFT JOIN genre_preferences gp ON r.user_id = gp.user_id
 )
 
 
-def fitted(prep: Prepared, kind: str):
-    return md.fit(kind, prep.train)
+def _sample(rows: DataFrame, share: float, salt: str) -> DataFrame:
+    """A seeded share of the lines."""
+    picked = F.pmod(F.xxhash64("line_no", F.lit(salt)), F.lit(1_000_000)) < share * 1_000_000
+    return rows.where(picked)
+
+
+def fitted(prep: Prepared, kind: str, max_rows: int = FIT_ROWS):
+    """The model of ``kind``, fitted on at most about ``max_rows`` training rows.
+
+    Rows are picked by a seeded hash of their line, so classes keep their
+    shares; every row is scored, whether it was picked or not.
+    """
+    return md.fit(kind, _sample(prep.train, min(1.0, max_rows / max(prep.train.count(), 1)), "fit"))
+
+
+def fitted_models(prep: Prepared) -> dict:
+    """Both models by kind; their fits are independent jobs and run side by side."""
+    with ThreadPoolExecutor(max_workers=len(KINDS)) as pool:
+        return dict(zip(KINDS, pool.map(lambda kind: fitted(prep, kind), KINDS)))
 
 
 def _predictions(prep: Prepared, kind: str, rows: DataFrame | None = None) -> DataFrame:
@@ -193,26 +226,36 @@ def like_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("line_no", F.col("liked").alias("label"), "p_forest", "p_boosted")
 
 
-def cv_scores(prep: Prepared, k: int = 5, parallelism: int = 4) -> DataFrame:
+def cv_scores(prep: Prepared, k: int = 5, max_fit_rows: int = CV_FIT_ROWS, parallelism: int = 4, **settings) -> DataFrame:
     """Refit each model on k-1 class-balanced folds of the training split and
-    score F1 of class 1 on the held-out fold; no test row is used.
+    score F1 of class 1 on the whole held-out fold; no test row is used.
 
-    The 2 x k fits are independent Spark jobs and run ``parallelism`` at a
-    time, as MLlib's own cross-validator does.
+    A fit reads at most about ``max_fit_rows`` rows, picked by a seeded hash
+    within each class; ``n_fit`` tells how many it read.  The rows are stored
+    once with their fold.  The 2 x k fits are independent Spark jobs and run
+    ``parallelism`` at a time, as MLlib's own cross-validator does.
+    ``settings`` override those of both models.
     """
-    units = prep.train.groupBy("line_no").agg(F.max("liked").alias("liked"))
-    folds = save_table(sp.stratified_folds(units, k), f"{prep.work_dir}/cv_folds")
-    rows = prep.train.join(folds.select("line_no", "fold"), "line_no")
     spark = prep.rows.sparkSession
+    units = prep.train.groupBy("line_no").agg(F.max("liked").alias("liked"))
+    folds = save_table(sp.stratified_folds(save_table(units, f"{prep.work_dir}/cv_units"), k), f"{prep.work_dir}/cv_folds")
+    total = prep.train.count()
+    share = min(1.0, max_fit_rows / max(total * (k - 1) / k, 1))
+    rows = prep.train.drop(md.VECTOR).join(folds.select("line_no", "fold"), "line_no")
+    rows = save_table(rows, f"{prep.work_dir}/cv_rows")
+    # Few partitions: a round over little data is mostly the start of its tasks.
+    fit_rows = _in_fixed_order(_sample(rows, share, "cross-validation").repartition(max_fit_rows // 5_000 + 1, "line_no"))
+    fit_rows = md.vectorize(save_table(fit_rows, f"{prep.work_dir}/cv_fit_rows"))
+    rows = md.vectorize(rows)
+    n_in = {r["fold"]: r["count"] for r in fit_rows.groupBy("fold").count().collect()}
 
     def one(task):
         kind, i = task
-        fit_rows = rows.where(F.col("fold") != i).drop("fold")
-        model = md.fit(kind, fit_rows)
+        model = md.trainer(kind, **settings.get(kind, {})).fit(fit_rows.where(F.col("fold") != i))
         held = rows.where(F.col("fold") == i).select("line_no", "liked", md.VECTOR)
         scored = md.predict(model, held, md.MODEL_NAMES[kind]).withColumn("label", F.col("liked"))
         m = ev.metrics(scored).select("f1").first()
-        return (md.MODEL_NAMES[kind], i, fit_rows.count(), float(m["f1"]) if m else 0.0)
+        return (md.MODEL_NAMES[kind], i, sum(n for f, n in n_in.items() if f != i), float(m["f1"]) if m else 0.0)
 
     tasks = [(kind, i) for kind in KINDS for i in range(1, k + 1)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -233,8 +276,8 @@ def cv_f1_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def importance_table(prep: Prepared) -> DataFrame:
     spark = prep.rows.sparkSession
     rows = []
-    for kind in KINDS:
-        vals = md.importances(fitted(prep, kind), kind)
+    for kind, model in fitted_models(prep).items():
+        vals = md.importances(model, kind)
         order = sorted(range(len(vals)), key=lambda i: (-vals[i], i))
         rank = {i: r + 1 for r, i in enumerate(order)}
         rows += [(md.MODEL_NAMES[kind], i + 1, FEATURES[i], vals[i], rank[i]) for i in range(len(vals))]
@@ -261,8 +304,8 @@ def run_models(prep: Prepared, k: int = 5) -> DataFrame:
     spark = prep.rows.sparkSession
     test_rows = prep.test.select("line_no", "liked", md.VECTOR)
     preds = None
-    for kind in KINDS:
-        p = md.predict(fitted(prep, kind), test_rows, md.MODEL_NAMES[kind]).withColumn("label", F.col("liked"))
+    for kind, model in fitted_models(prep).items():
+        p = md.predict(model, test_rows, md.MODEL_NAMES[kind]).withColumn("label", F.col("liked"))
         preds = p if preds is None else preds.unionByName(p)
     preds = save_table(preds.select("model", "line_no", "label", "prediction", "probability"), f"{prep.work_dir}/predictions")
     save_table(ev.confusion_counts(preds), f"{prep.work_dir}/confusion_counts")

@@ -65,24 +65,6 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 marker or manifest file, replacing any old one."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    rows = spark.sparkContext.wholeTextFiles(path).values().collect()
-    return rows[0] if rows else ""
-
-
 def save_table(df, path: str, partition_by: list[str] | None = None):
     """Write ``df`` as Parquet at ``path`` (replacing it) and read it back.
 

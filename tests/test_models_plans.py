@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from reelscore.operators import features as ft
 from reelscore.operators import models as md
 from reelscore.plans import features as pf
+from reelscore.plans import models as pm
 from reelscore.plans import splits as ps
 from reelscore.sources.tables import read_star
+from reelscore.storage import save_table
 from tests.helpers import data_dir
 
 
@@ -32,8 +34,26 @@ def test_model_invariants(spark, scaled, kind, settings, tmp_path):
     assert acc >= majority - 0.05
     imp = md.importances(model, kind)
     assert len(imp) == 28 and abs(sum(imp) - 1) < 1e-6 and min(imp) >= 0
-    again = md.fit(kind, train, store_dir=str(tmp_path), **settings)
-    assert again.uid == model.uid or again.toDebugString == model.toDebugString
+
+
+def test_refits_on_reordered_rows_are_equal(spark, tmp_path):
+    t = read_star(spark, data_dir("sf0.001"))
+    features = save_table(ft.feature_table(t.ratings, t.movies, t.viewers), str(tmp_path / "features"))
+    sides = ps.split_units(features)
+    trees = []
+    for n in (2, 5):
+        rows = pm._scaled(ft.sanitize(features.repartition(n)), sides, str(tmp_path / f"rows{n}"))
+        model = md.fit("boosted", rows.where("side = 'train'"), store_dir=str(tmp_path / f"models{n}"), maxIter=3, maxDepth=3)
+        trees.append(model.toDebugString.split("\n", 1)[1])
+    assert trees[0] == trees[1]
+
+
+def test_model_run_with_small_settings(spark, monkeypatch):
+    monkeypatch.setattr(md, "FOREST_SETTINGS", md.FOREST_SETTINGS | {"numTrees": 3, "maxDepth": 4})
+    monkeypatch.setattr(md, "BOOSTED_SETTINGS", md.BOOSTED_SETTINGS | {"maxIter": 3, "maxDepth": 3})
+    result = pm.like_model_run(spark, data_dir("sf0.001")).collect()
+    assert {r["model"] for r in result} == {"random_forest", "boosted_trees"} and sum(r["best"] for r in result) == 1
+    assert all(0 <= r["cv_f1_mean"] <= 1 and r["cv_f1_std"] >= 0 for r in result)
 
 
 def test_plans_stay_in_the_jvm(spark):

@@ -47,20 +47,13 @@ def hot_tables(spark, tmp_path):
     return out
 
 
-def test_hot_movie_join_is_salted_and_exact(spark, hot_tables):
-    spark.conf.set("reelscore.skew.rowsPerTask", "2000")
-    try:
-        t = read_star(spark, hot_tables)
-        rows = ft.feature_table(t.ratings, t.movies, t.viewers)
-        hot = ft.salted_join.__globals__["hot_keys"](t.ratings, "item_id").collect()
-        assert len(hot) == 1 and hot[0]._salts >= 8
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        assert "_salt" in plan
-        assert_same_rows(rows, FEATURE_TABLE_SQL, hot_tables)
-        assert_same_rows(ft.genre_preferences(t.ratings, t.movies).select("user_id", "pct_action", "pct_drama"),
-                         "SELECT user_id, pct_action, pct_drama FROM (" + GENRE_PREFERENCES_SQL + ")", hot_tables)
-    finally:
-        spark.conf.unset("reelscore.skew.rowsPerTask")
+def test_hot_movie_features_are_exact(spark, skew_conf, hot_tables):
+    t = read_star(spark, hot_tables)
+    rows = ft.feature_table(t.ratings, t.movies, t.viewers)
+    assert_same_rows(rows, FEATURE_TABLE_SQL, hot_tables)
+    assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(ft.genre_preferences(t.ratings, t.movies).select("user_id", "pct_action", "pct_drama"),
+                     "SELECT user_id, pct_action, pct_drama FROM (" + GENRE_PREFERENCES_SQL + ")", hot_tables)
 
 
 def test_adaptive_split_applies_to_fresh_shuffles(spark, skew_conf, hot_tables):

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelscore.operators import ranking, splits
+from reelscore.operators import cuts, ranking, splits
 from reelscore.operators.profiling import histogram
+from reelscore.plans import splits as plans
 from reelscore.sources.tables import read_table
 from tests.helpers import data_dir
 
@@ -77,3 +78,40 @@ def test_histogram_counts_and_single_value(spark):
     assert len(h) == 30 and sum(r.n for r in h) == 5 and h[-1].n == 1 and h[0].n == 3
     one = histogram(spark.createDataFrame([(5,), (5,)], "x int"), "x", 50).collect()
     assert [r.bin for r in one if r.n] == [26] and one[0].lower == 4.5
+
+
+def test_row_at_finds_exact_positions(spark):
+    # Few values of the leading column, so that slices hold ties, and both ends of its range.
+    rows = [((i * 7919) % 13 * 2**59 - 2**62, i) for i in range(2000)] + [(-(2**63), 5000), (2**63 - 1, 5001)]
+    df = spark.createDataFrame(rows, "h long, k long").repartition(5)
+    ordered = sorted(rows)
+    for place in (1, 2, 777, 1500, 2002):
+        cut = cuts.row_at(df, ["h", "k"], place, sorted_rows=50)
+        assert cut == ordered[place - 1]
+        assert df.where(cuts.up_to(["h", "k"], cut)).count() == place
+
+
+def test_quotas_of_very_large_classes():
+    n = 10_000_000_000
+    assert splits.training_quotas({0: n, 1: n}) == {0: 8_000_000_000, 1: 8_000_000_000}
+    assert splits.training_quotas({0: n + 1, 1: n}) == {0: 8_000_000_000, 1: 8_000_000_000}
+    assert splits.training_quotas({}) == {}
+
+
+def test_scaled_features_are_standard_on_training_rows(spark):
+    rows = plans.scaled_features(spark, data_dir("sf0.001"))
+    for c in ("user_avg_rating", "age", "genre_match_score", "drama"):
+        mean, std = rows.where("side = 'train'").agg(F.avg(c), F.stddev_pop(c)).first()
+        assert abs(mean) < 1e-9 and abs(std - 1) < 1e-9
+
+
+def test_split_files_hold_sorted_lines(spark, tmp_path):
+    plans.write_fold_splits(spark, data_dir("sf0.001"), str(tmp_path))
+    lines = read_table(spark, data_dir("sf0.001"), "ratings").count()
+    total = 0
+    for half in ("base", "test"):
+        text = "".join(f.read_text() for f in sorted(tmp_path.rglob("part-*")) if f"half={half}" in str(f) and "split=u1" in str(f))
+        keys = [tuple(int(v or -1) for v in line.split("\t")[:2]) for line in text.splitlines()]
+        assert keys == sorted(keys)
+        total += len(keys)
+    assert total == lines

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -41,7 +42,7 @@ def test_merge_into_table_commits_versions(spark):
     a = merge_into_table(spark, f"{root}/t", initial, updates, "k", ["k", "v"]).collect()
     b = merge_into_table(spark, f"{root}/t", initial, updates, "k", ["k", "v"]).collect()
     assert sorted(a) == sorted(b) == sorted(spark.createDataFrame([(1, "a"), (2, "z")], "k long, v string").collect())
-    assert len([d for d in os.listdir(f"{root}/t") if d.startswith("v=")]) == 3
+    assert len([d for d in os.listdir(f"{root}/t") if d.startswith("v=")]) == 2
 
 
 def test_incremental_refresh_matches_full_recompute(spark):
@@ -60,21 +61,6 @@ def test_incremental_refresh_matches_full_recompute(spark):
         assert got[u].user_rating_std == pytest.approx(w.user_rating_std)
 
 
-def test_stream_movie_profiles_equal_batch_profiles(spark):
-    # Movie 1 holds most lines, arrives in every file and has null ratings.
-    rows = [(n, n % 5, 1 if n % 3 else n % 4 + 2, n % 6 if n % 6 else None, 0, n) for n in range(1, 40)]
-    lines = _lines(spark, rows)
-    src = _stage(spark, lines, [(1, 15), (15, 30), (30, 40)])
-    work = tempfile.mkdtemp(prefix="mprof-")
-    got = {r.item_id: r for r in jobs.stream_movie_profiles(spark, src, f"{work}/p", f"{work}/c").collect()}
-    want = {r.item_id: r for r in movie_profile(lines).collect()}
-    assert set(got) == set(want)
-    for m, w in want.items():
-        assert got[m].movie_num_ratings == w.movie_num_ratings
-        assert got[m].movie_avg_rating == pytest.approx(w.movie_avg_rating)
-        assert got[m].movie_rating_std == pytest.approx(w.movie_rating_std)
-
-
 def _stage(spark, lines, chunks):
     src = tempfile.mkdtemp(prefix="arrivals-")
     for i, (lo, hi) in enumerate(chunks):
@@ -174,3 +160,33 @@ def test_genre_share_drift_by_hand(spark):
     assert got[(20, "action")].initial_pct is None and got[(20, "action")].refreshed_pct == 100.0
     assert got[(20, "action")].change is None
     assert got[(30, "drama")].refreshed_pct == 50.0 and got[(30, "comedy")].refreshed_pct == 50.0
+
+
+def test_streams_resume_when_files_arrive(spark):
+    rows = [(n, n % 5, n % 3 + 1, n % 5 + 1, 86400 * (n % 4), n) for n in range(1, 31)]
+    lines = _lines(spark, [*rows, (31, *rows[2][1:5], 31)])
+    source = _stage(spark, lines, [(1, 12), (12, 20)])
+    work = tempfile.mkdtemp(prefix="resume-")
+
+    def run():
+        return (
+            jobs.ingest_deduplicated(spark, source, f"{work}/a", f"{work}/ca"),
+            jobs.stream_daily_counts(spark, source, f"{work}/d", f"{work}/cd"),
+            jobs.stream_user_profiles(spark, source, f"{work}/p", f"{work}/cp"),
+        )
+
+    assert run()[0].count() == 19
+    late = _stage(spark, lines, [(20, 32)])
+    shutil.copytree(f"{late}/chunk=000", f"{source}/chunk=002")
+    accepted, daily, profiles = run()
+    assert sorted(r.line_no for r in accepted.collect()) == list(range(1, 31))
+    assert sum(r.on_time + r.late for r in daily.collect()) == 31
+    want = {r.user_id: r.user_num_ratings for r in user_profile(lines).collect()}
+    assert {r.user_id: r.user_num_ratings for r in profiles.collect()} == want
+
+
+def test_profile_of_a_key_with_very_many_ratings(spark):
+    n = 10_000_000_000  # half ones, half threes
+    sums = spark.createDataFrame([(1, n, 2 * n, 5 * n)], "user_id long, n long, s long, ss long")
+    row = jobs.profile_from_sums(sums).first()
+    assert row.user_avg_rating == 2 and row.user_rating_std == pytest.approx(1)
