@@ -226,7 +226,7 @@ def like_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("line_no", F.col("liked").alias("label"), "p_forest", "p_boosted")
 
 
-def cv_scores(prep: Prepared, k: int = 5, max_fit_rows: int = CV_FIT_ROWS, parallelism: int = 4, **settings) -> DataFrame:
+def cv_scores(prep: Prepared, k: int = 5, max_fit_rows: int = CV_FIT_ROWS, parallelism: int = 10, **settings) -> DataFrame:
     """Refit each model on k-1 class-balanced folds of the training split and
     score F1 of class 1 on the whole held-out fold; no test row is used.
 
@@ -244,7 +244,7 @@ def cv_scores(prep: Prepared, k: int = 5, max_fit_rows: int = CV_FIT_ROWS, paral
     rows = prep.train.drop(md.VECTOR).join(folds.select("line_no", "fold"), "line_no")
     rows = save_table(rows, f"{prep.work_dir}/cv_rows")
     # Few partitions: a round over little data is mostly the start of its tasks.
-    fit_rows = _in_fixed_order(_sample(rows, share, "cross-validation").repartition(max_fit_rows // 5_000 + 1, "line_no"))
+    fit_rows = _in_fixed_order(_sample(rows, share, "cross-validation").repartition(-(-max_fit_rows // 5_000), "line_no"))
     fit_rows = md.vectorize(save_table(fit_rows, f"{prep.work_dir}/cv_fit_rows"))
     rows = md.vectorize(rows)
     n_in = {r["fold"]: r["count"] for r in fit_rows.groupBy("fold").count().collect()}
