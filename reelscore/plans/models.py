@@ -28,11 +28,13 @@ from reelscore.storage import new_work_dir, save_table
 KINDS = ["forest", "boosted"]
 
 # Labelled rows that a fit reads: trees gain little from more, and each round
-# passes over all of them.
-FIT_ROWS = 20_000
+# passes over all of them.  Raise it for larger corpora with more to learn.
+FIT_ROWS = 10_000
 # Labelled rows that one cross-validation fit reads.  Ten fits of 100 deep trees
 # each dominate a run, and their scores only compare the models.
-CV_FIT_ROWS = 5_000
+CV_FIT_ROWS = 2_000
+# Rows per partition of a fit: a round over fewer rows is mostly the start of its tasks.
+FIT_PARTITION_ROWS = 10_000
 
 
 @dataclass
@@ -160,13 +162,18 @@ def _sample(rows: DataFrame, share: float, salt: str) -> DataFrame:
     return rows.where(picked)
 
 
+def _for_fitting(rows: DataFrame, max_rows: int) -> DataFrame:
+    return _in_fixed_order(rows.repartition(-(-max_rows // FIT_PARTITION_ROWS), "line_no"))
+
+
 def fitted(prep: Prepared, kind: str, max_rows: int = FIT_ROWS):
     """The model of ``kind``, fitted on at most about ``max_rows`` training rows.
 
     Rows are picked by a seeded hash of their line, so classes keep their
     shares; every row is scored, whether it was picked or not.
     """
-    return md.fit(kind, _sample(prep.train, min(1.0, max_rows / max(prep.train.count(), 1)), "fit"))
+    rows = _sample(prep.train, min(1.0, max_rows / max(prep.train.count(), 1)), "fit")
+    return md.fit(kind, _for_fitting(rows, max_rows))
 
 
 def fitted_models(prep: Prepared) -> dict:
@@ -243,8 +250,7 @@ def cv_scores(prep: Prepared, k: int = 5, max_fit_rows: int = CV_FIT_ROWS, paral
     share = min(1.0, max_fit_rows / max(total * (k - 1) / k, 1))
     rows = prep.train.drop(md.VECTOR).join(folds.select("line_no", "fold"), "line_no")
     rows = save_table(rows, f"{prep.work_dir}/cv_rows")
-    # Few partitions: a round over little data is mostly the start of its tasks.
-    fit_rows = _in_fixed_order(_sample(rows, share, "cross-validation").repartition(-(-max_fit_rows // 5_000), "line_no"))
+    fit_rows = _for_fitting(_sample(rows, share, "cross-validation"), max_fit_rows)
     fit_rows = md.vectorize(save_table(fit_rows, f"{prep.work_dir}/cv_fit_rows"))
     rows = md.vectorize(rows)
     n_in = {r["fold"]: r["count"] for r in fit_rows.groupBy("fold").count().collect()}
