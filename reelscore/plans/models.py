@@ -309,8 +309,11 @@ def run_models(prep: Prepared, k: int = 5) -> DataFrame:
     """
     spark = prep.rows.sparkSession
     test_rows = prep.test.select("line_no", "liked", md.VECTOR)
+    with ThreadPoolExecutor(max_workers=1) as pool:  # cross-validation needs no fitted model: both run side by side
+        scores = pool.submit(cv_scores, prep, k)
+        models = fitted_models(prep)
     preds = None
-    for kind, model in fitted_models(prep).items():
+    for kind, model in models.items():
         p = md.predict(model, test_rows, md.MODEL_NAMES[kind]).withColumn("label", F.col("liked"))
         preds = p if preds is None else preds.unionByName(p)
     preds = save_table(preds.select("model", "line_no", "label", "prediction", "probability"), f"{prep.work_dir}/predictions")
@@ -318,7 +321,7 @@ def run_models(prep: Prepared, k: int = 5) -> DataFrame:
     save_table(ev.classification_report(preds), f"{prep.work_dir}/classification_report")
     imp = importance_table(prep)
     save_table(imp.where(F.col("rank") <= 15).select("model", "rank", "feature", "importance"), f"{prep.work_dir}/top_features")
-    cv = ev.score_summary(cv_scores(prep, k)).select(
+    cv = ev.score_summary(scores.result()).select(
         "model", F.col("mean").alias("cv_f1_mean"), F.col("std").alias("cv_f1_std")
     )
     comparison = ev.model_comparison(preds, [md.MODEL_NAMES[k] for k in KINDS]).join(cv, "model")
