@@ -9,11 +9,9 @@ Plan shape of ``feature_table`` (two shuffles of the rating lines):
 Profiles and genre shares are grouped aggregates, so Spark combines them
 map-side before the shuffle: a movie that holds a third of all lines sends one
 partial row per map task, not a third of the data.  The two joins of the fact
-table are salted equi-joins (``reelscore.operators.skew``): a key with more
-than about a million lines is spread over several tasks, and adaptive
-execution still turns a join into a broadcast join when the measured
-dimension side is small.  No dimension is forced to broadcast, because
-dimension tables grow with the data.
+table are plain equi-joins with stored sides: small sides are broadcast, and
+adaptive execution splits the partition of a hot key when they are large.  No
+dimension is forced to broadcast, because dimension tables grow with the data.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import clean_number, gender_code, liked_flag, ratio_or, set_flag
+from reelscore.operators.upsert import latest_per_key
 from reelscore.schema import FEATURES, GENRES, NUMERIC_FEATURES
 from reelscore.storage import new_work_dir, save_table
 
@@ -286,6 +285,24 @@ def leak_free_feature_table(
     return _with_scores(rows, genres, list(extra))
 
 
+def features_from_history(
+    lines: DataFrame, movies: DataFrame, viewers: DataFrame, history: DataFrame, extra: list[str] = ()
+) -> DataFrame:
+    """One feature row per line of ``lines``, from ``history`` only.
+
+    Of repeated movies or viewers rows one serves.  What is not known, such as
+    the profile of a viewer without ratings, is 0.
+    """
+    work = new_work_dir(lines.sparkSession, "history_sides")
+    users = user_profile(history).join(genre_preferences(history, movies), "user_id")
+    people = latest_per_key(_viewer_side(viewers), "user_id", ["age", "gender_encoded"])
+    flags = latest_per_key(movies.select("item_id", *GENRES), "item_id", GENRES)
+    users = save_table(people.join(users, "user_id", "full"), f"{work}/users")
+    items = save_table(flags.join(movie_profile(history), "item_id", "full"), f"{work}/items")
+    rows = lines.select("line_no", "user_id", "item_id", "rating", *extra).join(users, "user_id", "left").join(items, "item_id", "left")
+    return _with_scores(rows.fillna(0, [c for c in users.columns + items.columns if c not in ("user_id", "item_id")]), GENRES, list(extra))
+
+
 def sanitize(features: DataFrame, feature_cols: list[str] = FEATURES) -> DataFrame:
     """Cast the features to double and replace null, NaN and +/-Inf by 0.0."""
     return features.select(
