@@ -37,6 +37,8 @@ def text_slices(
                 offsets[start : end + 1] - offsets[start],
             )
             start = end
+    # Workers outlive their tasks; freed memory would stay in Arrow's pool.
+    pa.default_memory_pool().release_unused()
 
 
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
