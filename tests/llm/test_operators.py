@@ -248,6 +248,12 @@ def test_main_text_of_pages(spark, empty):
     assert main_text.extract_main_text(pages.limit(0), main_text.fit_page_weights(pages.limit(0))).count() == 0
 
 
+def packed(gram: str) -> tuple[int, int]:
+    """Six characters as two numbers of three, 21 bits each."""
+    high, low = (sum(ord(c) << (21 * (2 - k)) for k, c in enumerate(half)) for half in (gram[:3], gram[3:]))
+    return high, low
+
+
 def test_quality_separates_noise(spark, docs, empty):
     rows = [(i, words(i, 40), "en") for i in range(300)] + [(i, "".join(random.Random(i).choices("qxzj#%&", k=200)), "en") for i in range(300, 330)]
     frame = spark.createDataFrame([*rows, (400, None, "en"), (401, "", None)], "doc_id bigint, text string, lang string")
@@ -255,17 +261,27 @@ def test_quality_separates_noise(spark, docs, empty):
     model = quality.fit_trusted_model(frame.join(trusted, "doc_id", "left_semi"))
     got = by_id(quality.score_quality(frame, model, trusted), "kept", "perplexity")
     assert sum(got[i][0] for i in range(300)) >= 285 and not any(got[i][0] for i in [*range(300, 330), 400, 401])
-    in_shards = by_id(quality.score_quality(frame, model, trusted, shard_rows=300), "kept", "perplexity")
-    assert all(in_shards[i][1] == pytest.approx(got[i][1]) for i in range(330))
+    in_chunks = by_id(quality.score_quality(frame.repartition(7), model, trusted), "kept", "perplexity")
+    assert all(in_chunks[i][1] == pytest.approx(got[i][1]) for i in range(330))
+    grams = quality.gram_probabilities(model.where(f"size = {quality.ORDER} AND share IS NOT NULL"), model).collect()
+    p, text = {(r["high"], r["low"]): r["p"] for r in grams}, "\n" * 5 + words(7, 40)
+    log_p = [np.log(p[packed(text[k : k + 6])]) for k in range(len(text) - 5)]
+    assert got[7][1] == pytest.approx(np.exp(-np.mean(log_p)))
     assert quality.score_quality(empty, model, trusted).count() == 0
 
 
 def test_quality_model_is_a_distribution(spark):
-    model = quality.fit_trusted_model(spark.createDataFrame([(words(i, 30),) for i in range(50)], "text string")).toArrow()
-    shard = quality._Shard(model, 0, 1)
+    model = quality.fit_trusted_model(spark.createDataFrame([(words(i, 30),) for i in range(50)], "text string"))
     # The line break of the padding is only ever a context, so it is as unseen as any other.
-    letters = [r["gram"] for r in model.to_pylist() if r["size"] == 1 and r["p"] is not None]
-    for context in ("the", "wat", "zzz"):
-        packed = sum(ord(c) << (16 * (3 - k)) for k, c in enumerate(context))
-        p = np.exp(shard.log_probabilities(np.array([packed + x for x in [*letters, 0x7777]], np.uint64)))
-        assert p.sum() == pytest.approx(1, abs=1e-6)
+    letters = [chr(r["low"]) for r in model.where("size = 1 AND share IS NOT NULL").collect()]
+    for context in (" the ", "water", "zzzzz"):
+        grams = spark.createDataFrame([packed(context + x) for x in [*letters, "\u7777"]], "high bigint, low bigint")
+        assert sum(r["p"] for r in quality.gram_probabilities(grams, model).collect()) == pytest.approx(1, abs=1e-6)
+
+
+def test_quality_uses_five_characters_of_context(spark):
+    texts = [("abcdeX" if i % 2 else "Zbcde!",) for i in range(40)]  # only the first character tells the last
+    model = quality.fit_trusted_model(spark.createDataFrame(texts, "text string"))
+    grams = spark.createDataFrame([packed("abcdeX"), packed("Zbcde!"), packed("abcde!")], "high bigint, low bigint")
+    p = {(r["high"], r["low"]): r["p"] for r in quality.gram_probabilities(grams, model).collect()}
+    assert p[packed("abcdeX")] > 0.9 and p[packed("Zbcde!")] > 0.9 and p[packed("abcde!")] < 0.1
