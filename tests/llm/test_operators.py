@@ -285,3 +285,15 @@ def test_quality_uses_five_characters_of_context(spark):
     grams = spark.createDataFrame([packed("abcdeX"), packed("Zbcde!"), packed("abcde!")], "high bigint, low bigint")
     p = {(r["high"], r["low"]): r["p"] for r in quality.gram_probabilities(grams, model).collect()}
     assert p[packed("abcdeX")] > 0.9 and p[packed("Zbcde!")] > 0.9 and p[packed("abcde!")] < 0.1
+
+
+def test_quality_scores_every_row_by_its_own_text(spark):
+    rows = [(i, words(i, 40), "en") for i in range(40)]
+    odd = [(None, words(50, 40), "en"), (None, "qxzj" * 30, "en"), (7, "zjqx" * 30, "en")]  # made-up noise, missing and repeated ids
+    frame = spark.createDataFrame([*rows, *odd], "doc_id bigint, text string, lang string")
+    model = quality.fit_trusted_model(frame.where("doc_id < 40 AND text NOT LIKE 'zjqx%'"))
+    got = quality.score_quality(frame, model, spark.createDataFrame([(i,) for i in range(40) if i != 7], "doc_id bigint")).collect()
+    assert len(got) == len(rows) + 3
+    for i in (None, 7):
+        low, high = sorted(r["perplexity"] for r in got if r["doc_id"] == i)
+        assert high > 3 * low
