@@ -48,14 +48,14 @@ class Piece:
 
 @dataclass(frozen=True)
 class PageWeights:
-    """Shares inside articles; tags never seen count half."""
+    """Shares inside articles; tags never seen count half, or as inner tags if none is known."""
 
     tags: dict[str, float] = field(default_factory=dict)
     words: dict[str, float] = field(default_factory=dict)
     scale: float = 100.0
 
     def of(self, piece: Piece) -> tuple[float, float]:
-        outside = 1 - self.tags.get(piece.tag, 0.5 if self.tags else 0.0)
+        outside = 1 - self.tags.get(piece.tag, 0.5 if self.tags else 1.0)
         return -INNER_TAG - self.scale * outside * outside, piece.n_words * self.words.get(piece.tag, 0.5)
 
 
@@ -138,7 +138,7 @@ def fit_page_weights(pages: DataFrame, html_col: str = "html", id_col: str = "pa
     Without such pages, plain weights apply: all words count, tags cost little.
     """
     marked = pages.where(pages[html_col].rlike("(?i)<article"))
-    share = min(1.0, max_pages / max(pages.select(html_col).count(), 1))
+    share = min(1.0, max_pages / max(marked.count(), 1))
     picked = F.pmod(F.xxhash64(marked[id_col], F.lit("page sample")), F.lit(1_000_000)) < share * 1_000_000
     return learn_weights(r[0] for r in marked.where(picked).select(html_col).toLocalIterator())
 

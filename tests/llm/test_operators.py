@@ -297,3 +297,15 @@ def test_quality_scores_every_row_by_its_own_text(spark):
     for i in (None, 7):
         low, high = sorted(r["perplexity"] for r in got if r["doc_id"] == i)
         assert high > 3 * low
+
+
+def test_rare_articles_are_all_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "learn_weights", lambda pages: len(list(pages)))
+    rows = [(i, page(i, "<p>text</p>") if i % 20 == 0 else "<p>plain</p>") for i in range(400)]
+    assert main_text.fit_page_weights(spark.createDataFrame(rows, "page_id bigint, html string"), max_pages=20) == 20
+
+
+def test_main_text_without_known_articles_is_whole():
+    pieces = main_text.pieces_of("<div><p>one two three</p><p>four</p><p>five six</p></div>")
+    region = main_text.best_region(pieces, main_text.learn_weights([]))
+    assert main_text.region_text(pieces[slice(*region)]) == "one two three four five six"
