@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelscore.llm.batches import Words, byte_class, mix64, segment_sums, text_slices
 
 MAX_LABELLED = 20_000
+MAX_CHAIN_TEXTS = 1500
 CHAIN = 64  # tokens per chain; longer texts are cut into several chains
 PREFIXES = (None, 5, 4)  # whole word, first five and first four bytes
 MIN_TOXIC_DOCS = 4
@@ -136,12 +137,14 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic",
-    max_labelled: int = MAX_LABELLED,
+    max_labelled: int = MAX_LABELLED, max_chain_texts: int = MAX_CHAIN_TEXTS,
 ) -> ToxicityModel:
     """Learn from labelled documents; rows without text or label are left out.
 
     At most about ``max_labelled`` of them are used, picked by a hash of their
-    id; repeated texts count once.  Without toxic examples every score is low.
+    id; repeated texts count once.  The chain is fitted on about
+    ``max_chain_texts`` of the toxic and as many of the clean texts, or on all
+    if there are fewer.  Without toxic examples every score is low.
     """
     known = labels.select(labels[id_col].alias("id"), labels[toxic_col].cast("int").alias("toxic")).where("toxic IS NOT NULL")
     total = known.count()
@@ -176,8 +179,10 @@ def fit_toxicity_model(
     order = np.argsort(keys)
     keys, log_odds = keys[order], log_odds[order]
 
-    # Toxic and clean examples for the chain: a few thousand tokens-with-context.
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, 1500 / max(n_toxic + n_clean, 1)))
+    # Toxic and clean examples for the chain, each picked by its own share so that rare toxic texts stay.
+    toxic_share, clean_share = (min(1.0, max_chain_texts / max(n, 1)) for n in (n_toxic, n_clean))
+    share = F.when(F.col("toxic") == 1, toxic_share).otherwise(clean_share)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     examples = sample.toArrow()
     emission, transition = np.array([-6.0, 1.0, 1.0, 1.0]), np.zeros((2, 2))
     if n_toxic and examples.num_rows:

@@ -309,3 +309,15 @@ def test_main_text_without_known_articles_is_whole():
     pieces = main_text.pieces_of("<div><p>one two three</p><p>four</p><p>five six</p></div>")
     region = main_text.best_region(pieces, main_text.learn_weights([]))
     assert main_text.region_text(pieces[slice(*region)]) == "one two three four five six"
+
+
+def test_rare_toxic_texts_reach_the_chain(spark):
+    def text(i: int) -> str:
+        return words(i, 20) + (" grumpf blorkhead " if i % 400 == 0 else " ") + words(-i, 20)  # made-up insults
+
+    frame = spark.createDataFrame([(i, text(i)) for i in range(4000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 400 == 0)) for i in range(4000)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity_model(frame, labels, max_chain_texts=50)
+    got = by_id(toxicity.score_toxicity(frame.where("doc_id % 100 = 0"), model), "score", "spans")
+    assert all(bool(spans) == (i % 400 == 0) for i, (_, spans) in got.items())
+    assert min(s for i, (s, _) in got.items() if i % 400 == 0) > max(s for i, (s, _) in got.items() if i % 400)
