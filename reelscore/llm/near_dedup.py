@@ -86,14 +86,18 @@ def sketch_limit(similarity: float) -> int:
     return int(SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share)) / 2)
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    weights = mix64(shingles ^ np.uint64(0xA0761D6478BD642F))
+    return shingles.sum(dtype=np.uint64).tobytes() + weights.sum(dtype=np.uint64).tobytes() + len(shingles).to_bytes(4, "little")
+
+
 def _features(shingle: int, band: int):
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             sets = shingle_sets(data, offsets, shingle)
             digests, bands, sketches = [], [], []
             for s in sets:
-                weights = mix64(s ^ np.uint64(0xA0761D6478BD642F))
-                digests.append(s.sum(dtype=np.uint64).tobytes() + weights.sum(dtype=np.uint64).tobytes() + len(s).to_bytes(4, "little"))
+                digests.append(_digest(s))
                 if not len(s):
                     bands.append(None)
                     sketches.append(None)
@@ -115,10 +119,14 @@ def _features(shingle: int, band: int):
 
 
 def _sets(shingle: int):
+    """The sets of the texts that have the row's ``digest``: an id can have other texts too."""
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
-            found = [s.tobytes() for s in shingle_sets(data, offsets, shingle)]
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(found, pa.binary())], names=[*rows.schema.names[:-1], "shingles"])
+            found = shingle_sets(data, offsets, shingle)
+            own = [i for i, (s, digest) in enumerate(zip(found, rows["digest"].to_pylist())) if _digest(s) == digest]
+            rows = rows.select(["id", "component", "n", "sketch"]).take(pa.array(own, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([found[i].tobytes() for i in own], pa.binary())], names=[*rows.schema.names, "shingles"])
 
     return sets
 
@@ -218,11 +226,12 @@ def near_duplicates(
         texts.mapInArrow(_features(shingle, band_size(similarity)), "id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch binary"),
         new_work_dir(spark, "near-features"),
     )
-    # One row per distinct set; its smallest id stands for the class.
+    # One row per distinct set, numbered by its digest; the text is that of its smallest id.
     filled = features.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = save_table(filled.groupBy("digest").agg(F.min("id").alias("first_id")), new_work_dir(spark, "near-classes"))
     classes = filled.join(firsts.select(F.col("first_id").alias("id"), "digest"), ["id", "digest"]).dropDuplicates(["id", "digest"])
-    classes = save_table(classes.select("id", "n_shingles", "bands", "sketch"), new_work_dir(spark, "near-classes"))
+    classes = classes.select(_class().alias("id"), F.col("id").alias("first_id"), "digest", "n_shingles", "bands", "sketch")
+    classes = save_table(classes, new_work_dir(spark, "near-classes"))
 
     # Buckets of several classes, linked by close sketches.
     placed = classes.select("id", F.explode_outer("bands").alias("bucket"))
@@ -236,17 +245,27 @@ def near_duplicates(
     # Clusters, linked by their full sets.
     sizes = clusters.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node").groupBy("component").agg(F.sum("n_shingles").alias("n"))
     members = clusters.join(sizes, "component").withColumnRenamed("node", "id")
-    members = members.join(classes.select("id", "sketch"), "id")
-    with_text = texts.join(members, "id").select("id", "component", "n", "sketch", "text").dropDuplicates(["id"])
+    members = members.join(classes.select("id", "first_id", "digest", "sketch"), "id")
+    with_text = texts.withColumnRenamed("id", "first_id").join(members, "first_id").select("id", "component", "n", "sketch", "digest", "text").distinct()
     sets = with_text.mapInArrow(_sets(shingle), "id bigint, component bigint, n bigint, sketch binary, shingles binary")
     tasks = _in_blocks(sets, "component", F.ceil(F.col("n") / BLOCK_SHINGLES)).select("task", "id", "block", "sketch", "shingles")
     links = tasks.repartition("task").sortWithinPartitions("task", "id").mapInArrow(_linker(limit, percent), "a bigint, b bigint")
+    # The texts of one id belong together.
+    of_ids = filled.select("id", _class().alias("b"))
+    several = of_ids.groupBy("id").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
+    links = links.unionAll(of_ids.join(several, "id").select("a", "b"))
     return _labelled(features, firsts, connected_components(links), id_col)
 
 
+def _class() -> Column:
+    return F.xxhash64("digest")
+
+
 def _labelled(features: DataFrame, firsts: DataFrame, components: DataFrame, id_col: str) -> DataFrame:
-    components = firsts.join(components.select(F.col("node").alias("first_id"), "component"), "first_id", "left").select(
-        "digest", F.coalesce("component", "first_id").alias("component")
+    firsts = firsts.withColumn("node", _class())
+    smallest = components.join(firsts, "node").groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    components = firsts.join(components.join(smallest, "component").select("node", "smallest_id"), "node", "left").select(
+        "digest", F.coalesce("smallest_id", "first_id").alias("component")
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return (

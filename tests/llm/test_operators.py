@@ -321,3 +321,10 @@ def test_rare_toxic_texts_reach_the_chain(spark):
     got = by_id(toxicity.score_toxicity(frame.where("doc_id % 100 = 0"), model), "score", "spans")
     assert all(bool(spans) == (i % 400 == 0) for i, (_, spans) in got.items())
     assert min(s for i, (s, _) in got.items() if i % 400 == 0) > max(s for i, (s, _) in got.items() if i % 400)
+
+
+def test_near_copies_of_each_text_of_an_id_are_linked(spark):
+    texts = [" ".join(f"{c}{k}" for k in range(200)) for c in "abc"]
+    rows = [(5, t) for t in texts] + [(10 + i, t + " more") for i, t in enumerate(texts)] + [(20, "something else entirely")]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == 7 and {(r["doc_id"], r["component_id"]) for r in got} == {(5, 5), (10, 5), (11, 5), (12, 5), (20, 20)}
