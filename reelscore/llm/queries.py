@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.llm import (
+    bpe_codec,
     decontamination,
     exact_dedup,
     language_id,
@@ -99,3 +100,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     trusted = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
     model = quality.fit_trusted_model(docs.join(trusted, "doc_id", "left_semi"))
     return quality.score_quality(docs, model, trusted)
+
+
+def document_codec_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text they decode to."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    encoded = bpe_codec.encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
+    decimal = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return bpe_codec.decode_texts(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(decimal.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
