@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import clean_number, gender_code, liked_flag, ratio_or, set_flag
+from reelscore.operators.layout import spread
 from reelscore.operators.upsert import latest_per_key
 from reelscore.schema import FEATURES, GENRES, NUMERIC_FEATURES
 from reelscore.storage import new_work_dir, save_table
@@ -239,7 +240,7 @@ def feature_table(
     item_stats = movie_profile(ratings)
     user_stats = user_profile(ratings)
     items = movies.select("item_id", *genres).join(item_stats, "item_id")
-    keyed = _keyed_lines(ratings)
+    keyed = spread(_keyed_lines(ratings), "line_no")
     # Stored tables have a known size: small ones are broadcast, and beyond
     # that a join of two plain shuffles can split a hot movie or user.
     work = new_work_dir(ratings.sparkSession, "feature_sides")
@@ -280,7 +281,7 @@ def leak_free_feature_table(
     users = users.select("user_id", "age", "gender_encoded", *zero_if_absent(users, "_hu", user_cols, hist_users))
     items = movies.select("item_id", *genres).join(hist_items.withColumn("_hi", F.lit(True)), "item_id", "left")
     items = items.select("item_id", *genres, *zero_if_absent(items, "_hi", item_cols, hist_items))
-    keyed = _keyed_lines(ratings, list(extra))
+    keyed = spread(_keyed_lines(ratings, list(extra)), "line_no")
     rows = keyed.join(items, "item_id").join(users, "user_id")
     return _with_scores(rows, genres, list(extra))
 

@@ -1,17 +1,9 @@
-"""Exact row numbers at scale, without a single-partition window.
+"""Exact row numbers at scale, without a task that holds a large group.
 
-``rank_within`` numbers rows 1, 2, ... by an order column, globally or within
-groups, in two levels:
-
-1. approximate quantiles of the order column cut it into ranges of about a
-   million rows each (equal values always share a bucket);
-2. rows are counted per (group, bucket); a running sum over that small table
-   gives each bucket's offset within its group;
-3. ``row_number`` runs per (group, bucket) and the offset is added.
-
-A bucket holds about 1/buckets of all rows whatever the groups are, so a group
-holding a third of the data is spread over many tasks, and no window ever
-sees a whole group.  The result is exact and does not depend on partitioning.
+``rank_within`` numbers the rows of each group with a window.  A group of more
+than about a million rows is cut into slices of its order column first, which
+are numbered apart; a small table tells how many rows come before each slice.
+Where no group is that large, nothing but the window runs.
 
 ``positions`` numbers rows by a composite key (where the leading column may
 have a heavy value): a range-partitioned sort is stored with ``checkpoint``
@@ -25,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscore.storage import new_work_dir, save_table
+
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 65536
 MIN_BUCKETS = 8
@@ -61,33 +55,35 @@ def add_bucket(df: DataFrame, col: str, splits: list[float], out: str = "_bkt")
 
 
 def rank_within(
-    df: DataFrame,
-    order_col: str,
-    partition_cols: list[str] | tuple = (),
-    tiebreak: list[str] | tuple = (),
-    out: str = "rank",
-    buckets: int | None = None,
-    few_groups: bool = False,
+    df: DataFrame, order_col: str, group_col: str, tiebreak: list[str] | tuple = (), out: str = "rank", slice_rows: int = ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Add ``out``: 1-based row number by (``order_col``, ``tiebreak``) within
-    ``partition_cols`` (globally when empty).
+    """Add ``out``: 1-based row number by (``order_col``, ``tiebreak``) within ``group_col``.
 
-    ``order_col`` must be non-null.  ``few_groups`` marks that the groups are
-    few (such as a binary label), so the per-bucket offset table, at most
-    groups x buckets rows, may be broadcast.
+    ``order_col`` is numeric, never null, and spreads evenly enough to be cut
+    into equal ranges, as line numbers do.
     """
-    parts = list(partition_cols)
-    splits = quantile_splits(df, order_col, buckets)
-    b = add_bucket(df, order_col, splits)
-    counts = b.groupBy(*parts, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(*parts).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*parts, "_bkt", (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_off"))
-    local = Window.partitionBy(*parts, "_bkt").orderBy(order_col, *tiebreak)
-    numbered = b.withColumn("_rn", F.row_number().over(local))
-    if not parts or few_groups:
-        offsets = F.broadcast(offsets)
-    joined = numbered.join(offsets, [*parts, "_bkt"])
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_bkt", "_rn", "_off")
+    spark = df.sparkSession
+    extent = F.count("*").alias("_n"), F.min(order_col).alias("_low"), F.max(order_col).alias("_high")
+    large = df.groupBy(F.col(group_col).alias("_large")).agg(*extent).where(F.col("_n") > slice_rows)
+    large = save_table(large, new_work_dir(spark, "large_groups"))
+    n_large = large.count()
+    if not n_large:
+        order = Window.partitionBy(group_col).orderBy(order_col, *tiebreak)
+        return df.withColumn(out, F.row_number().over(order).cast("long"))
+
+    def small(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if n_large <= MAX_BUCKETS else table
+
+    slices = F.ceil(F.col("_n") / slice_rows)
+    part = F.width_bucket(F.col(order_col).cast("double"), F.col("_low").cast("double"), F.col("_high").cast("double"), slices)
+    sliced = df.join(small(large), F.col(group_col) == F.col("_large"), "left").withColumn("_slice", F.coalesce(part, F.lit(0)))
+    counts = sliced.where("_large IS NOT NULL").groupBy("_large", "_slice").agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy("_large").orderBy("_slice")) - F.col("_rows")
+    offsets = counts.select(F.col("_large").alias("_of"), F.col("_slice").alias("_at"), before.alias("_before"))
+    own = F.row_number().over(Window.partitionBy(group_col, "_slice").orderBy(order_col, *tiebreak))
+    numbered = sliced.withColumn("_own", own)
+    joined = numbered.join(small(offsets), (F.col("_large") == F.col("_of")) & (F.col("_slice") == F.col("_at")), "left")
+    return joined.select(*df.columns, (F.col("_own") + F.coalesce("_before", F.lit(0))).cast("long").alias(out))
 
 
 def positions(df: DataFrame, order_cols: list[Column | str], out: str = "pos", partitions: int | None = None) -> DataFrame:

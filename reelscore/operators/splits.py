@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.operators.cuts import row_at, up_to
+from reelscore.operators.cuts import rows_at, up_to
 from reelscore.operators.ranking import positions, rank_within
+from reelscore.storage import new_work_dir, save_table
 
 
 def positional_folds(lines: DataFrame, k: int = 5, order_col: str = "line_no") -> DataFrame:
@@ -25,18 +27,18 @@ def positional_folds(lines: DataFrame, k: int = 5, order_col: str = "line_no") -
     Fold sizes differ by at most one and follow file order.
     """
     n = lines.count()
-    last_places = {-(-f * n // k) for f in range(1, k)} if n else set()
-    cuts = {place: row_at(lines, [order_col], place) for place in last_places}
+    last_places = [-(-f * n // k) for f in range(1, k)] if n else []
+    cuts = rows_at(lines, [order_col], last_places)
     fold = F.lit(1)
-    for f in range(1, k if n else 1):
-        fold = fold + F.when(up_to([order_col], cuts[-(-f * n // k)]), 0).otherwise(1)
+    for place in last_places:
+        fold = fold + F.when(up_to([order_col], cuts[place]), 0).otherwise(1)
     return lines.withColumn("fold", fold.cast("int"))
 
 
 def number_by_user(lines: DataFrame, user_col: str = "user_id", order_col: str = "line_no") -> DataFrame:
     """Add ``n``: each line's number 1, 2, ... within its user by file order
     (null for a null user)."""
-    keyed = rank_within(lines.where(F.col(user_col).isNotNull()), order_col, [user_col], out="n")
+    keyed = rank_within(lines.where(F.col(user_col).isNotNull()), order_col, user_col, out="n")
     no_user = lines.where(F.col(user_col).isNull()).withColumn("n", F.lit(None).cast("long"))
     return keyed.unionByName(no_user)
 
@@ -50,10 +52,37 @@ def holdout_side(
     if max_test > 0:
         candidates = numbered.where(test).select(order_col)
         if candidates.count() > max_test:
-            test = test & up_to([order_col], row_at(candidates, [order_col], max_test))
+            test = test & up_to([order_col], rows_at(candidates, [order_col], [max_test])[max_test])
     return numbered.withColumn(out, F.when(test, "test").otherwise("base"))
 
 
+def holdout_sides(
+    lines: DataFrame, ranges: dict[str, tuple[int, int]], max_test: int, user_col: str = "user_id", order_col: str = "line_no"
+) -> DataFrame:
+    """Add one column per named range (start, stop) of line numbers within users:
+    the side that ``holdout_side`` gives, without numbering all lines.
+
+    Only the first lines of each user are ranked, and every task drops the
+    others before the shuffle.  A line's side follows from a comparison with
+    its user's first and last line of the range.
+    """
+    last = max(stop for _, stop in ranges.values())
+    number = F.row_number().over(Window.partitionBy(user_col).orderBy(order_col))
+    first = lines.where(F.col(user_col).isNotNull()).select(user_col, order_col).withColumn("n", number).where(F.col("n") <= last)
+    first = save_table(first, new_work_dir(lines.sparkSession, "first_lines"))
+    place, ends, sides = F.col(order_col), [], {}
+    for name, (start, stop) in ranges.items():
+        within = F.col("n").between(start, stop)
+        ends += [F.min(F.when(within, place)).alias(f"_{name}_from"), F.max(F.when(within, place)).alias(f"_{name}_to")]
+        test = F.coalesce(place.between(F.col(f"_{name}_from"), F.col(f"_{name}_to")), F.lit(False))
+        candidates = first.where(within).select(order_col)
+        if 0 < max_test < candidates.count():
+            test = test & up_to([order_col], rows_at(candidates, [order_col], [max_test])[max_test])
+        sides[name] = F.when(test, "test").otherwise("base")
+    users = first.groupBy(F.col(user_col).alias("_user")).agg(*ends)
+    return lines.join(users, F.col(user_col) == F.col("_user"), "left").select(*lines.columns, *[side.alias(name) for name, side in sides.items()])
+
+
 def per_user_holdout(
     lines: DataFrame,
     start: int = 1,
@@ -82,6 +111,21 @@ def _seeded_hash(seed: int, key: str, salt: str = "") -> F.Column:
     return F.xxhash64(F.lit(f"{seed}{salt}"), F.col(key))
 
 
+def _class_cuts(hashed: DataFrame, label: str, key: str, sizes: dict, wanted: dict[object, list[int]]) -> dict[tuple, tuple]:
+    """(class, position) -> values of (``_h``, ``key``) in the row at that position of the class.
+
+    Classes follow one another in one order, so a single search finds the
+    rows of all.  Positions below 1 have no row.
+    """
+    number = F.coalesce(*[F.when(F.col(label) == c, i) for i, c in enumerate(sizes)], F.lit(len(sizes)))
+    places, before = {}, 0
+    for c, n in sizes.items():
+        places |= {(c, p): before + p for p in wanted[c] if p > 0}
+        before += n
+    found = rows_at(hashed.select(number.alias("_class"), "_h", key), ["_class", "_h", key], sorted(set(places.values())))
+    return {place: found[p][1:] for place, p in places.items()}
+
+
 def training_quotas(class_sizes: dict, test_size: float = 0.2) -> dict:
     """Training units per class of an exact split.
 
@@ -116,11 +160,11 @@ def stratified_split(
     ``key`` are training units, as many as ``training_quotas`` says.
     """
     hashed = units.withColumn("_h", _seeded_hash(seed, key))
+    sizes = _class_sizes(units, label)
+    cuts = _class_cuts(hashed, label, key, sizes, {c: [quota] for c, quota in training_quotas(sizes, test_size).items()})
     train = F.lit(False)
-    for c, quota in training_quotas(_class_sizes(units, label), test_size).items():
-        if quota:
-            own = F.col(label) == c
-            train = train | (own & up_to(["_h", key], row_at(hashed.where(own), ["_h", key], quota)))
+    for (c, _), cut in cuts.items():
+        train = train | ((F.col(label) == c) & up_to(["_h", key], cut))
     return hashed.withColumn("side", F.when(train, "train").otherwise("test")).drop("_h")
 
 
@@ -143,11 +187,12 @@ def stratified_folds(
     by a seeded hash of ``key``.
     """
     hashed = units.withColumn("_h", _seeded_hash(seed, key, ":fold"))
+    sizes = _class_sizes(units, label)
+    ends = {c: list(accumulate(per_fold[:-1])) for c, per_fold in fold_sizes(sizes, k).items()}
+    cuts = _class_cuts(hashed, label, key, sizes, ends)
     fold = F.lit(1)
-    for c, sizes in fold_sizes(_class_sizes(units, label), k).items():
-        own, last = F.col(label) == c, 0
-        for size in sizes[:-1]:
-            last += size
-            before = F.lit(False) if not last else up_to(["_h", key], row_at(hashed.where(own), ["_h", key], last))
-            fold = fold + F.when(own & ~before, 1).otherwise(0)
+    for c, places in ends.items():
+        for place in places:
+            before = up_to(["_h", key], cuts[c, place]) if place else F.lit(False)
+            fold = fold + F.when((F.col(label) == c) & ~before, 1).otherwise(0)
     return hashed.withColumn("fold", fold.cast("int")).drop("_h")

@@ -174,8 +174,7 @@ def holdout_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     are predicted liked when that mean is at least 3.
     """
     lines = read_star(spark, tables_dir).ratings.select("line_no", "user_id", "rating")
-    numbered = save_table(sp.number_by_user(lines), new_work_dir(spark, "user_numbering"))
-    sides = sp.holdout_side(numbered, 1, 10, 100000)
+    sides = sp.holdout_sides(lines, {"side": (1, 10)}, 100000)
     base_mean = (
         sides.where((F.col("side") == "base") & F.col("user_id").isNotNull())
         .groupBy("user_id").agg(F.avg("rating").alias("_m"))

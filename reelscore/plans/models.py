@@ -73,6 +73,7 @@ def _scaled(sanitized: DataFrame, sides: DataFrame, work: str) -> DataFrame:
     """
     spark = sanitized.sparkSession
     rows = sanitized.join(sides.select("line_no", "side"), "line_no")
+    rows = save_table(rows.select("line_no", "liked", "side", *FEATURES), f"{work}/split_rows")
     stats = scaler_stats(rows.where(F.col("side") == "train"))
     # The last digits of a sum depend on the order of its rows; without them reruns scale alike.
     stats = stats.select([F.round(c, 9).alias(c) if kind == "double" else c for c, kind in stats.dtypes])

@@ -94,9 +94,7 @@ def write_holdout_splits(spark: SparkSession, tables_dir: str, output_dir: str |
     """Write the per-user holdouts ua (lines 1-10) and ub (11-20) as sorted TSV; return counts."""
     out = output_dir or new_work_dir(spark, "holdout_splits")
     lines = read_star(spark, tables_dir).ratings.select(*RATING_LINE)
-    numbered = save_table(sp.number_by_user(lines), f"{out}_numbering")
-    sides = sp.holdout_side(numbered, 1, 10, 100000, out="ua")
-    sides = sp.holdout_side(sides, 11, 20, 100000, out="ub")
+    sides = sp.holdout_sides(lines, {"ua": (1, 10), "ub": (11, 20)}, 100000)
     tagged = sides.select(
         *RATING_LINE,
         F.explode(F.array(
@@ -152,12 +150,16 @@ def scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = save_table(features, new_work_dir(spark, "features"))
     split = split_units(stored)
     train = ft.sanitize(stored).join(split.where(F.col("side") == "train").select("line_no"), "line_no")
-    return sc.scaler_stats(train)
+    return sc.scaler_stats(save_table(train.select(*FEATURES), new_work_dir(spark, "training_rows")))
 
 
 def scale_with_split(sanitized: DataFrame, split: DataFrame) -> DataFrame:
-    """Scale sanitized rows with statistics of their training side."""
+    """Scale sanitized rows with statistics of their training side.
+
+    The rows are stored with their side, so both passes read them without the join.
+    """
     rows = sanitized.join(split.select("line_no", "side"), "line_no")
+    rows = save_table(rows.select("line_no", "liked", "side", *FEATURES), new_work_dir(rows.sparkSession, "split_rows"))
     stats = sc.scaler_stats(rows.where(F.col("side") == "train"))
     return sc.apply_scaler(rows, stats).select("line_no", "liked", "side", *FEATURES)
 

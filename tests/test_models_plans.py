@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.operators import features as ft
 from reelscore.operators import models as md
+from reelscore.operators import ranking
 from reelscore.plans import features as pf
 from reelscore.plans import models as pm
 from reelscore.plans import splits as ps
@@ -67,11 +68,9 @@ def test_scan_prunes_columns(spark):
     assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_row_numbers_never_use_one_window_over_all_rows(spark):
-    from reelscore.operators import ranking
-
+def test_row_numbers_of_a_large_group_come_from_slices(spark):
     lines = spark.range(1, 5001).select(F.col("id").alias("line_no"), (F.col("id") % 3).alias("user_id"))
-    ranked = ranking.rank_within(lines, "line_no", ["user_id"], out="n")
+    ranked = ranking.rank_within(lines, "line_no", "user_id", out="n", slice_rows=500)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
-    numbering = [ln for ln in plan.splitlines() if "row_number()" in ln and "AS _rn" in ln]
-    assert numbering and all("_bkt" in ln.split("AS _rn")[1] for ln in numbering)
+    numbering = [ln for ln in plan.splitlines() if "row_number()" in ln and "AS _own" in ln]
+    assert numbering and all("_slice" in ln.split("AS _own")[1] for ln in numbering)

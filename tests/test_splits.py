@@ -1,11 +1,14 @@
 """Splits: exact sizes, balance, and independence from partitioning."""
 
 import math
+import random
+import statistics
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelscore.operators import cuts, ranking, splits
+from reelscore.operators import cuts, ranking, scaling, splits
 from reelscore.operators.profiling import histogram
 from reelscore.plans import splits as plans
 from reelscore.sources.tables import read_table
@@ -16,9 +19,10 @@ def test_rank_within_matches_plain_window(spark):
     # A heavy group (user 1) holds a third of the rows.
     rows = [(i, 1 if i % 3 == 0 else i % 17, (i * 7919) % 100003) for i in range(3000)]
     df = spark.createDataFrame(rows, "line_no long, user_id long, k long")
-    got = ranking.rank_within(df, "k", ["user_id"], tiebreak=["line_no"], buckets=16)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("k", "line_no")))
-    assert sorted(got.select("line_no", "rank").collect()) == sorted(want.select("line_no", "rank").collect())
+    for slice_rows in (100, 300, 10_000):  # all users are cut into slices, only the heavy one, none
+        got = ranking.rank_within(df, "k", "user_id", tiebreak=["line_no"], slice_rows=slice_rows)
+        assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_positions_follow_total_order(spark):
@@ -80,15 +84,37 @@ def test_histogram_counts_and_single_value(spark):
     assert [r.bin for r in one if r.n] == [26] and one[0].lower == 4.5
 
 
-def test_row_at_finds_exact_positions(spark):
+def test_rows_at_finds_exact_positions(spark):
     # Few values of the leading column, so that slices hold ties, and both ends of its range.
     rows = [((i * 7919) % 13 * 2**59 - 2**62, i) for i in range(2000)] + [(-(2**63), 5000), (2**63 - 1, 5001)]
     df = spark.createDataFrame(rows, "h long, k long").repartition(5)
-    ordered = sorted(rows)
-    for place in (1, 2, 777, 1500, 2002):
-        cut = cuts.row_at(df, ["h", "k"], place, sorted_rows=50)
-        assert cut == ordered[place - 1]
-        assert df.where(cuts.up_to(["h", "k"], cut)).count() == place
+    places = [1, 2, 777, 778, 1500, 2002]
+    found = cuts.rows_at(df, ["h", "k"], places, sorted_rows=50)
+    assert found == {place: sorted(rows)[place - 1] for place in places}
+    for place in places:
+        assert df.where(cuts.up_to(["h", "k"], found[place])).count() == place
+
+
+def test_passes_do_not_grow_with_the_number_of_cuts(spark, monkeypatch):
+    passes, refined = [], cuts._refined
+    monkeypatch.setattr(cuts, "_refined", lambda *args: passes.append(1) or refined(*args))
+    df = spark.range(100_000).select((F.col("id") * 3 - 7).alias("k"))
+    for places in ([50_000], list(range(1, 100_000, 2500))):
+        passes.clear()
+        assert cuts.rows_at(df, ["k"], places, sorted_rows=500) == {p: (3 * p - 10,) for p in places}
+        assert len(passes) == 1
+    assert cuts.rows_at(df, ["k"], []) == {}
+
+
+def test_sides_of_several_holdouts(spark):
+    # One user holds a third of the lines, some have fewer than a range asks for, some lines name none.
+    rows = [(i, 1 if i % 3 == 0 else None if i % 7 == 0 else i % 170) for i in range(1, 1500)]
+    lines = spark.createDataFrame(rows, "line_no long, user_id long").repartition(4)
+    for cap in (0, 60, 100_000):
+        got = splits.holdout_sides(lines, {"a": (1, 10), "b": (4, 6)}, cap)
+        for name, (start, stop) in {"a": (1, 10), "b": (4, 6)}.items():
+            want = splits.per_user_holdout(lines, start, stop, cap).select("line_no", "side")
+            assert sorted(got.select("line_no", name).collect()) == sorted(want.collect())
 
 
 def test_quotas_of_very_large_classes():
@@ -115,3 +141,22 @@ def test_split_files_hold_sorted_lines(spark, tmp_path):
         assert keys == sorted(keys)
         total += len(keys)
     assert total == lines
+
+
+def test_scaling_statistics_with_missing_and_constant_features(spark):
+    draw = random.Random(5)
+    rows = [(1e9 + draw.random(), 3, None, draw.choice([None, 1, 5, 7]), float(i % 2)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b int, c int, d int, e double").repartition(4)
+    got = {r["feature"]: (r["position"], r["mean"], r["std"]) for r in scaling.scaler_stats(df, df.columns).collect()}
+    for i, (c, values) in enumerate(zip(df.columns, zip(*rows))):
+        known = [v for v in values if v is not None]
+        assert got[c][0] == i + 1
+        if not known:
+            assert got[c][1:] == (None, None)
+            continue
+        assert got[c][1] == pytest.approx(statistics.fmean(known), rel=1e-12)
+        assert got[c][2] == pytest.approx(statistics.pstdev(known), rel=1e-6, abs=1e-12)
+    scaled = scaling.apply_scaler(df, scaling.scaler_stats(df, df.columns), df.columns)
+    assert scaled.agg(F.max("b"), F.count("c")).first() == (0.0, 0)
+    none = scaling.scaler_stats(df.limit(0), df.columns)
+    assert none.count() == 0 and scaling.apply_scaler(df, none, df.columns).agg(F.max("b")).first() == (3.0,)
