@@ -65,6 +65,29 @@ def key_counts(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
+def counts_by_each(df: DataFrame, keys: list[str]) -> DataFrame:
+    """(key, value, n): rows per distinct value of every one of ``keys``, from one scan.
+
+    ``key`` is the column's name; nulls form a group.  ``keys`` are integral.
+    """
+    grouped = df.groupingSets([[F.col(k)] for k in keys], *keys).agg(
+        F.count("*").alias("n"), *[F.grouping(k).alias(f"_{k}") for k in keys]
+    )
+    name = F.coalesce(*[F.when(F.col(f"_{k}") == 0, F.lit(k)) for k in keys])
+    return grouped.select(name.alias("key"), F.coalesce(*[F.col(k).cast("bigint") for k in keys]).alias("value"), "n")
+
+
+def counted_summary(counts: DataFrame) -> DataFrame:
+    """``numeric_summary`` of a column of integers from its distinct values and their counts (value, n)."""
+    known, value = counts.where("value IS NOT NULL"), F.col("value").cast("double")
+    sums = known.agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * value).alias("s"), F.sum(F.col("n") * value * value).alias("q"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    mean = F.try_divide("s", "n")
+    return sums.select("n", mean.alias("mean"), F.sqrt(F.try_divide(F.col("q") - F.col("s") * mean, F.col("n") - 1)).alias("std"), "min", "max")
+
+
 def iqr_outliers(counts: DataFrame, col: str = "n", k: float = 1.5) -> DataFrame:
     """Quartiles of ``col``, the k*IQR fences and how many values lie strictly outside."""
     stats = quartiles(counts, col).select(
@@ -191,12 +214,13 @@ def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def sparsity(sizes: DataFrame) -> DataFrame:
+    """Add ``sparsity`` = 1 - lines / (users * movies) to one row of sizes; null if the matrix is empty."""
+    cells = F.col("users").cast("double") * F.col("movies").cast("double")
+    return sizes.withColumn("sparsity", F.when(cells > 0, 1.0 - F.col("lines").cast("double") / cells))
+
+
 def matrix_sparsity(ratings: DataFrame) -> DataFrame:
-    """1 - lines / (users * movies) over ids seen in ratings; null if the matrix is empty."""
-    d = distinct_counts(ratings)
+    """Share of empty cells of the user-by-movie matrix, over ids seen in ratings."""
     lines = ratings.agg(F.count(F.lit(1)))
-    cells = F.col("users").cast("double") * F.col("movies").cast("double")
-    return d.select(
-        lines.scalar().alias("lines"), "users", "movies",
-        F.when(cells > 0, 1.0 - F.col("lines").cast("double") / cells).alias("sparsity"),
-    )
+    return sparsity(distinct_counts(ratings).select(lines.scalar().alias("lines"), "users", "movies"))

@@ -8,6 +8,7 @@ cross-validation on the training split, test metrics and the best model.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,11 +20,12 @@ from reelscore.operators import features as ft
 from reelscore.operators import models as md
 from reelscore.operators import quality as q
 from reelscore.operators import splits as sp
+from reelscore.operators.model_store import ModelStore
 from reelscore.operators.scaling import apply_scaler, scaler_stats
 from reelscore.plans.splits import split_units
 from reelscore.schema import FEATURES, GENRES
 from reelscore.sources.tables import read_star
-from reelscore.storage import new_work_dir, save_table
+from reelscore.storage import checkpoint_root, new_work_dir, save_table
 
 KINDS = ["forest", "boosted"]
 
@@ -65,6 +67,13 @@ def _in_fixed_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("line_no", *FEATURES)
 
 
+def rounded_scaling(train: DataFrame) -> DataFrame:
+    """Scaling statistics that are the same on every run: the last digits of a
+    sum depend on the order of its rows."""
+    stats = scaler_stats(train)
+    return stats.select([F.round(c, 9).alias(c) if kind == "double" else c for c, kind in stats.dtypes])
+
+
 def _scaled(sanitized: DataFrame, sides: DataFrame, work: str) -> DataFrame:
     """Scale with training statistics and store the rows, spread for training.
 
@@ -74,10 +83,7 @@ def _scaled(sanitized: DataFrame, sides: DataFrame, work: str) -> DataFrame:
     spark = sanitized.sparkSession
     rows = sanitized.join(sides.select("line_no", "side"), "line_no")
     rows = save_table(rows.select("line_no", "liked", "side", *FEATURES), f"{work}/split_rows")
-    stats = scaler_stats(rows.where(F.col("side") == "train"))
-    # The last digits of a sum depend on the order of its rows; without them reruns scale alike.
-    stats = stats.select([F.round(c, 9).alias(c) if kind == "double" else c for c, kind in stats.dtypes])
-    stats = save_table(stats, f"{work}/scaler_stats")
+    stats = save_table(rounded_scaling(rows.where(F.col("side") == "train")), f"{work}/scaler_stats")
     scaled = apply_scaler(rows, stats).select("line_no", "liked", "side", *FEATURES)
     spread = _in_fixed_order(scaled.repartition(_training_partitions(spark), "line_no"))
     return md.vectorize(save_table(spread, f"{work}/scaled_features"))
@@ -167,14 +173,37 @@ def _for_fitting(rows: DataFrame, max_rows: int) -> DataFrame:
     return _in_fixed_order(rows.repartition(-(-max_rows // FIT_PARTITION_ROWS), "line_no"))
 
 
-def fitted(prep: Prepared, kind: str, max_rows: int = FIT_ROWS):
-    """The model of ``kind``, fitted on at most about ``max_rows`` training rows.
+def sample_for_fitting(train: DataFrame, n_train: int, max_rows: int = FIT_ROWS) -> DataFrame:
+    """At most about ``max_rows`` of ``n_train`` training rows, in the order that trees need.
 
-    Rows are picked by a seeded hash of their line, so classes keep their
-    shares; every row is scored, whether it was picked or not.
+    Rows are picked by a seeded hash of their line, so classes keep their shares.
     """
-    rows = _sample(prep.train, min(1.0, max_rows / max(prep.train.count(), 1)), "fit")
-    return md.fit(kind, _for_fitting(rows, max_rows))
+    return _for_fitting(_sample(train, min(1.0, max_rows / max(n_train, 1)), "fit"), max_rows)
+
+
+def fitted(prep: Prepared, kind: str, max_rows: int = FIT_ROWS):
+    """The model of ``kind``, fitted on a sample; every row is scored, whether it was picked or not."""
+    return md.fit(kind, sample_for_fitting(prep.train, prep.train.count(), max_rows))
+
+
+def model_store(spark: SparkSession, tables_dir: str, kind: str) -> ModelStore:
+    """The versions of the model of ``kind`` for the tables in a folder."""
+    folder = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return ModelStore(spark, f"{checkpoint_root(spark)}/reelscore/like-models/{folder}/{kind}")
+
+
+def publish(prep: Prepared, tables_dir: str, kind: str, model) -> None:
+    """Keep a fitted model with its scaling and make it the current one for these tables."""
+    spark = prep.rows.sparkSession
+    store, version = model_store(spark, tables_dir, kind), prep.work_dir.rsplit("/", 1)[-1]
+    store.save(version, kind, model, spark.read.parquet(f"{prep.work_dir}/scaler_stats"))
+    store.make_current(version)
+
+
+def train_current_model(spark: SparkSession, tables_dir: str, kind: str) -> None:
+    """Fit a model on the tables as they are now and make it current."""
+    prep = prepare(spark, tables_dir)
+    publish(prep, tables_dir, kind, fitted(prep, kind))
 
 
 def fitted_models(prep: Prepared) -> dict:
@@ -192,18 +221,19 @@ def _predictions(prep: Prepared, kind: str, rows: DataFrame | None = None) -> Da
 def _model_summary(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     prep = prepare(spark, tables_dir)
     model = fitted(prep, kind)
+    publish(prep, tables_dir, kind, model)
     tr = md.predict(model, prep.train.select("line_no", "liked", md.VECTOR), md.MODEL_NAMES[kind])
     te = md.predict(model, prep.test.select("line_no", "liked", md.VECTOR), md.MODEL_NAMES[kind])
     return md.accuracy_summary(spark, md.MODEL_NAMES[kind], tr, te)
 
 
 def forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit (and store) the random forest on the scaled training rows; accuracies."""
+    """Fit the random forest on the scaled training rows and make it current; accuracies."""
     return _model_summary(spark, tables_dir, "forest")
 
 
 def boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit (and store) the boosted trees on the scaled training rows; accuracies."""
+    """Fit the boosted trees on the scaled training rows and make them current; accuracies."""
     return _model_summary(spark, tables_dir, "boosted")
 
 

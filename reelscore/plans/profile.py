@@ -10,6 +10,7 @@ from reelscore.operators import quality as q
 from reelscore.plans.audit import DATA_QUALITY_AUDIT_SQL
 from reelscore.schema import GENRES
 from reelscore.sources.tables import read_star
+from reelscore.storage import new_work_dir, save_table
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,41 +212,47 @@ def approx_popularity_quartiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load, audit and profile figures as one (section, metric, value) table."""
+    """Load, audit and profile figures as one (section, metric, value) table.
+
+    The rating lines are read twice: once for the audit, and once to count them
+    by user, movie and rating.  All other figures come from those stored counts.
+    """
     t = read_star(spark, tables_dir)
     r, m, v = t.ratings, t.movies, t.viewers
+    counts = save_table(pr.counts_by_each(r, ["user_id", "item_id", "rating"]), new_work_dir(spark, "rating_counts"), ["key"])
+    users, items, ratings = (counts.where(F.col("key") == key) for key in ("user_id", "item_id", "rating"))
+    known_users, known_items = users.where("value IS NOT NULL"), items.where("value IS NOT NULL")
 
-    def long(df: DataFrame, section: str, metrics: list[tuple[str, str]]) -> DataFrame:
+    def long(df: DataFrame, section: str, metrics: list[str]) -> DataFrame:
         return df.select(F.inline(F.array(*[
-            F.struct(F.lit(section).alias("section"), F.lit(name).alias("metric"),
-                     F.col(col).cast("double").alias("value"))
-            for name, col in metrics
+            F.struct(F.lit(section).alias("section"), F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in metrics
         ])))
 
-    shape = q.table_shapes({"ratings": r, "movies": m, "viewers": v}).select(
-        F.lit("shape").alias("section"), F.concat(F.lit("rows_"), "table_name").alias("metric"),
-        F.col("n_rows").cast("double").alias("value"),
-    )
+    shape = long(q.single_row(
+        r, rows_ratings=ratings.agg(F.coalesce(F.sum("n"), F.lit(0))), rows_movies=m.agg(F.count("*")), rows_viewers=v.agg(F.count("*"))
+    ), "shape", ["rows_ratings", "rows_movies", "rows_viewers"])
     audit = q.quality_audit(r, m, v).select(
         F.lit("audit").alias("section"), F.concat_ws("_", "check", "table_name").alias("metric"),
         F.col("value").cast("double").alias("value"),
     )
-    dist = pr.value_counts(r, "rating").select(
-        F.lit("ratings").alias("section"), F.concat(F.lit("count_"), F.col("rating").cast("string")).alias("metric"),
-        F.col("lines").cast("double").alias("value"),
+    dist = ratings.where("value IS NOT NULL").select(
+        F.lit("ratings").alias("section"), F.concat(F.lit("count_"), F.col("value").cast("string")).alias("metric"),
+        F.col("n").cast("double").alias("value"),
     )
-    summary = long(pr.numeric_summary(r, "rating"), "ratings",
-                   [("mean", "mean"), ("std", "std"), ("min", "min"), ("max", "max")])
-    outlier_metrics = [("outliers", "outliers"), ("outlier_pct", "outlier_pct"),
-                       ("q1", "q1"), ("median", "median"), ("q3", "q3")]
-    users = long(pr.iqr_outliers(pr.key_counts(r, "user_id")), "user_activity", outlier_metrics)
-    items = long(pr.iqr_outliers(pr.key_counts(r, "item_id")), "movie_popularity", outlier_metrics)
-    age_s = long(pr.numeric_summary(v, "age"), "age",
-                 [("mean", "mean"), ("std", "std"), ("min", "min"), ("max", "max")])
-    age_q = long(pr.quartiles(v, "age"), "age", [("q1", "q1"), ("median", "median"), ("q3", "q3")])
-    matrix = long(pr.matrix_sparsity(r), "matrix",
-                  [("users", "users"), ("movies", "movies"), ("sparsity", "sparsity")])
-    return q.union_all([shape, audit, dist, summary, users, items, age_s, age_q, matrix])
+    summary = ["mean", "std", "min", "max"]
+    outliers = ["outliers", "outlier_pct", "q1", "median", "q3"]
+    matrix = pr.sparsity(q.single_row(
+        r, lines=ratings.agg(F.coalesce(F.sum("n"), F.lit(0))), users=known_users.agg(F.count("*")), movies=known_items.agg(F.count("*"))
+    ))
+    return q.union_all([
+        shape, audit, dist,
+        long(pr.counted_summary(ratings), "ratings", summary),
+        long(pr.iqr_outliers(known_users), "user_activity", outliers),
+        long(pr.iqr_outliers(known_items), "movie_popularity", outliers),
+        long(pr.numeric_summary(v, "age"), "age", summary),
+        long(pr.quartiles(v, "age"), "age", ["q1", "median", "q3"]),
+        long(matrix, "matrix", ["users", "movies", "sparsity"]),
+    ])
 
 
 def _long_sql(section: str, select: str, metrics: list[str]) -> str:

@@ -1,6 +1,7 @@
 """Scores of deliveries, reports by slice, and recommendations."""
 
 import datetime
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,21 @@ def test_every_delivered_rating_is_scored(spark, quick_models):
     assert scored.groupBy("user_id", "item_id").agg(F.count_distinct("probability").alias("n")).where("n > 1").isEmpty()
 
 
+def test_new_ratings_do_not_refit_the_current_model(spark, quick_models, monkeypatch, tmp_path):
+    for name in ("ratings", "movies", "viewers", "genres", "landing_lines"):
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+    before = serving.score_deliveries(spark, str(tmp_path)).agg(F.count("*"), F.sum("probability")).first()
+    ratings = read_table(spark, str(tmp_path), "ratings")
+    movie = ratings.groupBy("item_id").count().orderBy(F.desc("count")).first()["item_id"]
+    added = spark.createDataFrame([(10**9, 10**9, movie, 1, 1_700_000_000, datetime.datetime(2026, 12, 31))], RATINGS_SCHEMA)
+    ratings.unionAll(added).coalesce(1).write.parquet(str(tmp_path / "more"))
+    next((tmp_path / "more").glob("part-*")).replace(tmp_path / "ratings.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    monkeypatch.setattr(md, "fit", lambda *args, **settings: pytest.fail("the stored model is loaded, not fitted"))
+    after = serving.score_deliveries(spark, str(tmp_path)).agg(F.count("*"), F.sum("probability")).first()
+    assert after[0] == before[0] and after[1] == pytest.approx(before[1], rel=0.05)
+
+
 def test_slices_cover_the_test_rows(spark, quick_models):
     report = {(r["model"], r["slice"]): r for r in serving.model_slice_report(spark, data_dir("sf0.001")).collect()}
     assert len(report) == 2 * (4 + len(GENRES))
