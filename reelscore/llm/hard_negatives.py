@@ -140,7 +140,7 @@ class RTree:
                 yield from ((a, w, -row, int(score)) for score, row in best)
 
 
-def _search(rows: DataFrame, anchors: DataFrame, k: int, band: tuple[int, int] | None) -> DataFrame:
+def _search(rows: DataFrame, anchors: DataFrame, trees: int, k: int, band: tuple[int, int] | None) -> DataFrame:
     """(anchor, target, id, score): up to ``k`` best rows of every tree per anchor and target.
 
     Without a band, the best rows of the anchor's own label.  With one, the
@@ -173,13 +173,12 @@ def _search(rows: DataFrame, anchors: DataFrame, k: int, band: tuple[int, int] |
                     out.append((ids[group[a]], targets[group[a]][w], row, score))
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*out) if out else [()] * 4)], names=["anchor", "target", "id", "score"])
 
-    trees = rows.agg(F.max("tree")).first()[0]
     parts = -(-anchors.count() // ANCHOR_ROWS)
-    if trees is None or not parts:
+    if not parts:
         return rows.sparkSession.createDataFrame([], "anchor bigint, target bigint, id bigint, score bigint")
     left = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     right = anchors.select(
-        F.explode(F.sequence(F.lit(0), F.lit(trees))).alias("tree"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
         F.col("id").alias("anchor"), F.col("label").alias("anchor_label"), F.col("vector").alias("anchor_vector"), "targets",
     )
     cells = left.groupBy("tree", "part").cogroup(right.groupBy("tree", "part"))
@@ -223,15 +222,17 @@ def hard_negatives(
     ).groupBy(F.col(id_col).cast("bigint").alias("id")).agg(
         F.min(F.struct(F.col(label_col).cast("bigint").alias("label"), bounded.alias("vector"), is_anchor.alias("is_anchor"))).alias("row")
     ).select("id", "row.*")
-    packed = known.repartitionByRange(trees, "label", F.get("vector", F.lit(0)), "id").withColumn("tree", F.spark_partition_id())
-    rows = save_table(packed, new_work_dir(spark, "vector-trees"))
+    ranges = known.repartitionByRange(trees, "label", F.get("vector", F.lit(0)), "id").withColumn("range", F.spark_partition_id())
+    rows = save_table(ranges, new_work_dir(spark, "vector-trees"))
     anchors = rows.where("is_anchor").select("id", "label", "vector")
-    rows = rows.select("tree", "id", "label", "vector")
+    # The session may cut more ranges than asked for; neighbouring ones then share a tree.
+    per_tree = max(-(-((rows.agg(F.max("range")).first()[0] or 0) + 1) // trees), 1)
+    rows = rows.select(F.floor(F.col("range") / per_tree).cast("int").alias("tree"), "id", "label", "vector")
 
-    same = _search(rows, anchors.withColumn("targets", F.array(F.lit(0).cast("bigint"))), positives, None)
+    same = _search(rows, anchors.withColumn("targets", F.array(F.lit(0).cast("bigint"))), trees, positives, None)
     matches = save_table(_first(same, ["anchor"], positives, "place"), new_work_dir(spark, "positives"))
     targets = matches.groupBy(F.col("anchor").alias("id")).agg(F.collect_set("score").alias("targets"))
-    near = _first(_search(rows, anchors.join(targets, "id"), negatives, band), ["anchor", "target"], negatives, "rank")
+    near = _first(_search(rows, anchors.join(targets, "id"), trees, negatives, band), ["anchor", "target"], negatives, "rank")
     positive = matches.select("anchor", F.col("id").alias("positive_id"), F.col("score").alias("target"))
     return positive.join(near, ["anchor", "target"]).select(
         F.col("anchor").alias("anchor_id"), "positive_id", "rank", F.col("id").alias("negative_id"),
