@@ -11,8 +11,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +24,11 @@ from reelscore.llm.batches import text_slices
 MAX_PAGES = 1000
 INNER_TAG = 0.01  # cost of a tag that only occurs inside articles
 SCALES = (1.0, 10.0, 100.0, 1000.0, 10000.0)
-# Comments, declarations and elements whose content is never text; then tags.
+# Comments, declarations and elements whose content is never text; then tags,
+# whose quoted values may hold any character.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?[a-z][^\s/>]*)([^>]*)>",
+    r"|<(/?[a-z][^\s/>]*)((?>[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>",
     re.DOTALL | re.IGNORECASE,
 )
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
@@ -34,6 +36,9 @@ _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([\w-]+)""", re.IGNORECAS
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
 )
+# Elements that are no part of an article, wherever they stand.
+ASIDES = frozenset(("aside", "form", "nav"))
+MOSTLY_OUTSIDE = 0.05  # tags with at most this share inside articles
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,44 @@ def pieces_of(page: str) -> list[Piece]:
     return pieces
 
 
+def without_elements(pieces: list[Piece], unwanted: Callable[[Piece], bool]) -> list[Piece]:
+    """Leave out unwanted elements with all they hold.
+
+    Elements that never end, that hold half of all words or more, or that begin
+    with the first piece stay: they are wrappers or broken markup.
+    """
+    begun: dict[str, list[int]] = {}
+    ends, words = {}, list(accumulate((p.n_words for p in pieces), initial=0))
+    for i, p in enumerate(pieces):
+        if not p.name.startswith("/"):
+            begun.setdefault(p.name, []).append(i)
+        elif begun.get(p.name[1:]):
+            ends[begun[p.name[1:]].pop()] = i
+    kept, i = [], 0
+    while i < len(pieces):
+        end = ends.get(i)
+        if kept and end is not None and unwanted(pieces[i]) and 2 * (words[end] - words[i]) < words[-1]:
+            before, after = kept.pop(), pieces[end]
+            kept.append(replace(before, text=f"{before.text} {after.text}", n_words=before.n_words + after.n_words))
+            i = end
+        else:
+            kept.append(pieces[i])
+        i += 1
+    return kept
+
+
+def article_pieces(page: str) -> list[Piece]:
+    """The pieces of a page without asides, forms and menus."""
+    return without_elements(pieces_of(page), lambda p: p.name in ASIDES)
+
+
+def main_text(page: str, weights: PageWeights) -> str:
+    """The text of the best region, without inner elements of kinds that stand outside articles."""
+    pieces = article_pieces(page)
+    region = pieces[slice(*best_region(pieces, weights))]
+    return region_text(without_elements(region, lambda p: weights.tags.get(p.tag, 1.0) <= MOSTLY_OUTSIDE))
+
+
 def best_region(pieces: list[Piece], weights: PageWeights) -> tuple[int, int]:
     """First and last+1 piece of the best region; its first tag lies outside it.
 
@@ -117,7 +160,7 @@ def _article(pieces: list[Piece]) -> tuple[int, int] | None:
 
 def learn_weights(pages: Iterable[str]) -> PageWeights:
     """Weights from pages with one article; the scale finds most articles exactly."""
-    labelled = [(p, a) for p in map(pieces_of, pages) if (a := _article(p))]
+    labelled = [(p, a) for p in map(article_pieces, pages) if (a := _article(p))]
     tags, words = (Counter(), Counter()), (Counter(), Counter())
     for pieces, (a, b) in labelled:
         for i, p in enumerate(pieces):
@@ -154,10 +197,7 @@ def extract_main_text(
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in text_slices(batches, "__html"):
-            texts = []
-            for page in rows.column(0).to_pylist():
-                pieces = pieces_of(page)
-                texts.append(region_text(pieces[slice(*best_region(pieces, shared.value))]))
+            texts = [main_text(page, shared.value) for page in rows.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[1:], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=[*rows.schema.names[1:], "text", "n_chars"],

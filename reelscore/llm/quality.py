@@ -187,13 +187,15 @@ def _score_chunk(texts: pa.Table, found: pa.Table) -> pa.Table:
 
 
 def score_quality(
-    docs: DataFrame, model: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
+    docs: DataFrame, model: DataFrame, unseen_trusted_ids: DataFrame, quantile: float = QUANTILE,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> DataFrame:
     """Perplexity per character of every whole text, against its language's threshold.
 
-    The threshold is the given quantile over the trusted texts of the language
-    (over all trusted texts for a language without any).  ``kept`` is true up
+    The threshold is the given quantile over the texts of the language that
+    ``unseen_trusted_ids`` names (over all of them for a language without any).
+    These should be trusted texts that the model did not learn from: it finds
+    the ones that it knows far more likely than others just as good.  ``kept`` is true up
     to the threshold.  Null and empty texts have no perplexity and are not
     kept.  Every row is scored by its own text, also if ids repeat or are
     missing.
@@ -208,7 +210,7 @@ def score_quality(
     found = grams.join(gram_probabilities(grams, model), _GRAM).select("chunk", *_GRAM, "p")
     total = texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_score_chunk, f"id {id_type}, lang string, n_chars bigint, log_p double")
     scored = save_table(total.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_p"), "n_chars"))), new_work_dir(spark, "perplexity"))
-    trusted = scored.join(trusted_ids.select(trusted_ids[id_col].alias("id")).distinct(), "id", "left_semi")
+    trusted = scored.join(unseen_trusted_ids.select(unseen_trusted_ids[id_col].alias("id")).distinct(), "id", "left_semi")
     limits = trusted.groupBy(F.col("lang").alias("of_lang")).agg(F.percentile_approx("perplexity", quantile, 10000).alias("of_language"))
     overall = trusted.agg(F.percentile_approx("perplexity", quantile, 10000).alias("overall"))
     threshold = F.coalesce("of_language", "overall")

@@ -33,8 +33,8 @@ def _tokenizer(name: str) -> str:
 
 
 def _remainder(n: int):
-    """A fixed fold of documents: the checksum of the id as text, modulo ``n``."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+    """A fixed fold of documents: the checksum of the id as text, modulo ``n``; -1 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n, F.lit(-1))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,19 +95,12 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of the documents labelled good."""
+    """Perplexity of every document under a model of the documents labelled good.
+
+    A fifth of those is left out of the model and sets the thresholds.
+    """
     docs = _table(spark, tables_dir, "documents")
     trusted = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    model = quality.fit_trusted_model(docs.join(trusted, "doc_id", "left_semi"))
-    return quality.score_quality(docs, model, trusted)
-
-
-def document_codec_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checksums of every document's token ids and of the text they decode to."""
-    tokenizer = _tokenizer("byte_bpe_50k.json")
-    encoded = bpe_codec.encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
-    decimal = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return bpe_codec.decode_texts(encoded, tokenizer).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(decimal.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    unseen = _remainder(5) == 0
+    model = quality.fit_trusted_model(docs.join(trusted.where(~unseen), "doc_id", "left_semi"))
+    return quality.score_quality(docs, model, trusted.where(unseen))

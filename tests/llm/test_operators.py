@@ -20,6 +20,7 @@ from reelscore.llm import (
     mixing,
     near_dedup,
     quality,
+    queries,
     token_counts,
     token_files,
     toxicity,
@@ -311,6 +312,32 @@ def test_main_text_without_known_articles_is_whole():
     assert main_text.region_text(pieces[slice(*region)]) == "one two three four five six"
 
 
+def test_main_text_leaves_out_what_stands_inside_an_article():
+    weights = main_text.learn_weights([page(i, f"<h1>Head</h1><p>{words(i, 40)}</p>") for i in range(30)])
+    extras = [
+        '<aside class="ad">buy now</aside>', "<form><label>your mail</label><input name=a></form>", '<div class="ad">buy <div>more</div> now</div>',
+        "<nav><ul><li>next page</li></ul></nav>",
+    ]
+    for extra in extras:
+        got = main_text.main_text(page(99, f"<p>{words(5, 30)}</p>{extra}<p title='a > b' lang=\"x>y\">{words(6, 30)}</p>"), weights)
+        assert got == f"{words(5, 30)} {words(6, 30)}", extra
+    # A quote that never closes, an element that never ends, and a form around the whole page.
+    assert main_text.main_text(page(9, f'<p title="a>{words(5, 30)}</p>'), weights) == words(5, 30)
+    assert main_text.main_text(page(9, f"<p>{words(5, 30)}</p><aside><p>{words(6, 30)}</p>"), weights) == f"{words(5, 30)} {words(6, 30)}"
+    assert main_text.main_text(page(9, f"<p>{words(5, 90)}</p>").replace("<body>", "<body><form>").replace("</body>", "</form></body>"), weights) == words(5, 90)
+
+
+def test_quality_keeps_good_texts_it_has_not_seen(spark, tmp_path):
+    vocabulary = ["".join(random.Random(i).choices("etaoinshrdlu", k=random.Random(-i).randint(3, 9))) for i in range(4000)]
+    texts = [(i, words(i, 60, vocabulary), "en") for i in range(600)] + [(i, "".join(random.Random(i).choices("qxzj#%&", k=300)), "en") for i in range(600, 660)]
+    spark.createDataFrame(texts, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1) for i in range(300)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r["doc_id"]: r["kept"] for r in queries.document_quality(spark, str(tmp_path)).collect()}
+    assert len(kept) == 660
+    assert sum(kept[i] for i in range(300, 600)) >= 0.93 * 300  # nothing of these was learned from
+    assert not any(kept[i] for i in range(600, 660))
+
+
 def test_rare_toxic_texts_reach_the_chain(spark):
     def text(i: int) -> str:
         return words(i, 20) + (" grumpf blorkhead " if i % 400 == 0 else " ") + words(-i, 20)  # made-up insults
