@@ -9,6 +9,7 @@ from reelscore.operators import ranking
 from reelscore.plans import features as pf
 from reelscore.plans import models as pm
 from reelscore.plans import splits as ps
+from reelscore.schema import FEATURES
 from reelscore.sources.tables import read_star
 from reelscore.storage import save_table
 from tests.helpers import data_dir
@@ -57,6 +58,46 @@ def test_model_run_with_small_settings(spark, monkeypatch):
     assert all(0 <= r["cv_f1_mean"] <= 1 and r["cv_f1_std"] >= 0 for r in result)
 
 
+def test_cross_validation_scores_by_hand(spark, tmp_path):
+    prep = pm.prepare(spark, data_dir("sf0.001"), str(tmp_path))
+    small = {"forest": {"numTrees": 3, "maxDepth": 4}, "boosted": {"maxIter": 2, "maxDepth": 2}}
+    scores = {(r["model"], r["fold"]): r for r in pm.cv_scores(prep, 3, max_fit_rows=500, **small).collect()}
+    assert len(scores) == 6
+    fit_rows = spark.read.parquet(f"{tmp_path}/cv_fit_rows")
+    fold = {r["line_no"]: r["fold"] for r in spark.read.parquet(f"{tmp_path}/cv_folds").collect()}
+    held = prep.train.toPandas()
+    held = held[held["line_no"].map(fold) == 2]
+    for kind in pm.KINDS:
+        score = scores[md.MODEL_NAMES[kind], 2]
+        others = fit_rows.where("fold <> 2")
+        assert score["n_fit"] == others.count() <= 650
+        model = md.trainer(kind, **small[kind]).fit(md.vectorize(others))
+        predicted = [int(model.predictProbability(v)[1] > 0.5) for v in held[md.VECTOR]]
+        hits = sum(p and y for p, y in zip(predicted, held["liked"]))
+        assert score["f1"] == pytest.approx(2 * hits / (sum(predicted) + held["liked"].sum()))
+
+
+def test_top_features_rank_by_importance_then_position(spark, monkeypatch):
+    values = {"forest": [i % 5 / 56 for i in range(28)], "boosted": [1.0] + [0.0] * 27}
+    monkeypatch.setattr(pm, "prepare", lambda *args: pm.Prepared(spark.range(1), ""))
+    monkeypatch.setattr(pm, "fitted_models", lambda prep: {kind: None for kind in values})
+    monkeypatch.setattr(md, "importances", lambda model, kind: values[kind])
+    top = pm.top_feature_importances(spark, "").collect()
+    for kind, own in values.items():
+        got = sorted((r["rank"], r["feature"], r["importance"]) for r in top if r["model"] == md.MODEL_NAMES[kind])
+        order = sorted(range(28), key=lambda i: (-own[i], i))[:15]
+        assert got == [(rank + 1, FEATURES[i], own[i]) for rank, i in enumerate(order)]
+
+
+def test_feature_matrix_holds_the_features_in_model_order(spark):
+    row = {"line_no": 7, "liked": 1} | {c: float(i) for i, c in enumerate(FEATURES)}
+    shuffled = spark.createDataFrame([row | {FEATURES[3]: float("nan"), FEATURES[9]: None}, row], ", ".join(["liked int", *[f"{c} double" for c in reversed(FEATURES)], "line_no long"]))
+    got = [tuple(r) for r in ft.feature_matrix(ft.sanitize(shuffled)).collect()]
+    plain = [float(i) for i in range(28)]
+    assert got == [(7, 1, [0.0 if i in (3, 9) else v for i, v in enumerate(plain)]), (7, 1, plain)]
+    assert FEATURES[:2] == ["user_avg_rating", "user_rating_std"] and len(FEATURES) == 28
+
+
 def test_plans_stay_in_the_jvm(spark):
     plan = pf.build_feature_table(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
