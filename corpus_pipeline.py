@@ -45,27 +45,41 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item.
+
+    Documents without a text stay, and so do repeated rows.  Of documents that
+    share an id, all go if one holds an item.
+    """
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     found = decontamination.contaminated_windows(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix in its order: documents of small sources with high weights come several times."""
-    mix = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.max("copies").alias("copies"), F.min("finish_time").alias("first"), F.max(F.try_divide("source_size", "target")).alias("one_pass")
+    """The mix in its order: documents of small sources with high weights come several times.
+
+    Every row counts by its whole content, so rows with the same id or none
+    keep their own copies.  Equal rows come as often as the mix takes all of
+    them together; missing texts have no words and go along with the others.
+    """
+    keyed = docs.select(F.struct(F.xxhash64(*docs.columns), F.hash(*docs.columns)).alias("key"), F.struct("*").alias("document"))
+    mix = mixing.mix_sources(keyed.select("key", "document.text", "document.source"), id_col="key")
+    mix = mix.where("copies > 0").groupBy(F.col("key").alias("mixed")).agg(
+        F.sum("copies").alias("copies"), F.min("finish_time").alias("first"), F.max(F.try_divide("source_size", "target")).alias("one_pass")
     )
     turn = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))
-    turns = mix.select("mixed_id", "first", "one_pass", turn.alias("pass")).select(
-        "mixed_id", (F.col("first") + F.coalesce(F.col("pass") * F.col("one_pass"), F.lit(0.0))).alias("finish_time")
+    turns = mix.select("mixed", "first", "one_pass", turn.alias("pass")).select(
+        "mixed", (F.col("first") + F.coalesce(F.col("pass") * F.col("one_pass"), F.lit(0.0))).alias("finish_time")
     )
-    whole = docs.select(docs["doc_id"].alias("of_id"), F.struct("*").alias("document"))
-    return whole.join(turns, F.col("of_id").eqNullSafe(F.col("mixed_id"))).orderBy("finish_time", "of_id").select("document.*")
+    whole = keyed.dropDuplicates(["key"])
+    return whole.join(turns, F.col("key") == F.col("mixed")).orderBy("finish_time", "key").select("document.*")
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents into token files and read back each one's place."""
+    """Encode the documents into token files and read back each one's place.
+
+    A missing text counts as empty; every row has a place of its own.
+    """
     path = new_work_dir(spark, "token-files")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, path, tokenizer, END_OF_DOCUMENT)
