@@ -1,5 +1,6 @@
 """Byte-pair encoding against the tokenizer library, and round trips."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reelscore.llm import bpe_codec
+from reelscore.llm import bpe_codec, queries
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts: missing and empty ones, repeats, runs of one letter, special
@@ -59,3 +60,13 @@ def test_memory_is_given_back(monkeypatch):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert bpe_codec.decode_texts(bpe_codec.encode_texts(empty, BYTE_BPE), BYTE_BPE).count() == 0
+
+
+def test_checksums_of_a_table(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    got = {r["doc_id"]: tuple(r)[1:] for r in queries.document_codec_round_trip(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(TEXTS):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        digests = (",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))
+        assert got[i] == (len(ids), *(hashlib.sha256(d.encode()).hexdigest() for d in digests))
