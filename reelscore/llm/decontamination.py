@@ -8,14 +8,14 @@ are fingerprinted once, however many documents hold them.
 
 Two 64-bit fingerprints within ``RADIUS`` bits agree in at least one of
 ``RADIUS`` + 1 blocks of bits, so an equality join on the blocks finds every
-such pair.  The pairs found are verified with the exact weighted similarity of
+such pair.  Blocks of so few bits also agree by chance; a pair must therefore
+share one of the first runs in hash order too, which all pairs that are similar
+enough do.  The pairs found are verified with the exact weighted similarity of
 their shingles.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +66,39 @@ def simhash(hashes: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.when(bit(i), "1").otherwise("0"))
 
 
-def fingerprint_blocks(rows: DataFrame, words: str, radius: int) -> DataFrame:
-    """One row per block of the fingerprint: its place ``block`` and its ``bits``."""
-    rows = rows.withColumn("word_hashes", F.transform(words, lambda w: F.xxhash64(w)))
+def first_runs(hashes: Column, similarity: float) -> Column:
+    """The first runs of ``SHINGLE`` words in the order of their hashes.
+
+    A text of n runs shares at least ``similarity`` * n of them with any text
+    that similar, so two such texts have one of their first
+    n - ``similarity`` * n + 1 runs in common.
+    """
+    runs = F.transform(F.sequence(F.lit(1), F.size(hashes) - SHINGLE + 1), lambda i: F.xxhash64(F.slice(hashes, i, SHINGLE)))
+    n = F.size(hashes) - SHINGLE + 1
+    needed = F.ceil(n * similarity - 1e-9).cast("int")
+    return F.array_distinct(F.slice(F.sort_array(runs), 1, n - needed + 1))
+
+
+def index_keys(rows: DataFrame, key: str, words: str, radius: int, similarity: float) -> DataFrame:
+    """One row per block of the fingerprint and first run: the place ``block``, its ``bits`` and the ``run``."""
+    rows = rows.select(key, "length", F.transform(words, lambda w: F.xxhash64(w)).alias("word_hashes"))
     rows = rows.withColumn("fingerprint", F.array_join(simhash(F.col("word_hashes")), ""))
     parts = [F.substring("fingerprint", first + 1, width) for first, width in (_block(b, radius + 1) for b in range(radius + 1))]
-    return rows.select("*", F.posexplode_outer(F.array(*parts)).alias("block", "bits")).drop("word_hashes", "fingerprint")
+    rows = rows.select(key, "length", F.array(*parts).alias("parts"), F.explode(first_runs(F.col("word_hashes"), similarity)).alias("run"))
+    return rows.select(key, "length", "run", F.posexplode("parts").alias("block", "bits"))
+
+
+def _shared_runs(texts: DataFrame, anchors: DataFrame, broadcast: bool) -> DataFrame:
+    """Every place of a text where an item's run begins, with the text's words.
+
+    Few anchors are broadcast.  Many are joined by a shuffle that carries the
+    places alone; the words join those texts that hold a run.
+    """
+    if broadcast:
+        return shingle_rows(texts, "words").join(F.broadcast(anchors), "shingle")
+    texts = texts.withColumn("text_key", digest_of(F.col("words")))
+    places = shingle_rows(texts, "words").select("text_key", "at", "shingle").join(anchors, "shingle").distinct()
+    return places.join(texts, "text_key")
 
 
 def _counted(rows: DataFrame, key: str, words: str) -> DataFrame:
@@ -81,12 +108,15 @@ def _counted(rows: DataFrame, key: str, words: str) -> DataFrame:
 def contaminated_windows(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", similarity: float = SIMILARITY, radius: int = RADIUS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Benchmark items found in documents: one row per (document, item).
 
     ``similarity`` is that of the best window: the sum over shingles of the
     smaller number of occurrences, divided by the sum of the larger.
     ``start_word`` is the first word (from 0) of the earliest best window.
+    Windows are as long as the item; one that the end of a document cuts short
+    counts only where a shared run puts the item's first word.
     Words compare without regard to case and white space.  Null or empty texts
     and items of under five words match nothing; repeated items and documents
     count once.
@@ -97,15 +127,11 @@ def contaminated_windows(
     items = items.select("item", digest_of(F.col("item_words")).alias("item_key"), F.size("item_words").alias("length"), "item_words")
     items = save_table(items, new_work_dir(spark, "benchmark-items"))
 
-    shingles = shingle_rows(docs.select(docs[id_col].alias("doc"), words_of(docs[text_col]).alias("words")), "words")
-    # Where an item would begin, relative to a shingle of it: items that share
-    # text share rows.  The rows are broadcast, in parts of a fixed size.
+    # Where an item would begin, relative to a shingle of it: items that share text share rows.
     anchors = shingle_rows(items, "item_words").select("length", F.col("at").alias("place"), "shingle").distinct()
     anchors = save_table(anchors, new_work_dir(spark, "benchmark-anchors"))
-    parts = anchors.count() // MAX_BROADCAST_ROWS + 1
-    hits = reduce(DataFrame.unionAll, [
-        shingles.join(F.broadcast(anchors.where(F.pmod("shingle", F.lit(parts)) == p)), "shingle") for p in range(parts)
-    ])
+    texts = docs.select(docs[id_col].alias("doc"), words_of(docs[text_col]).alias("words"))
+    hits = _shared_runs(texts, anchors, anchors.count() <= max_broadcast_rows)
     start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
     windows = hits.select("doc", start.alias("start"), "length", F.slice("words", start + 1, F.col("length")).alias("window_words"))
     windows = (
@@ -116,8 +142,8 @@ def contaminated_windows(
     distinct = windows.groupBy("window", "length").agg(F.first("window_words").alias("window_words"))
 
     candidates = (
-        fingerprint_blocks(distinct, "window_words", radius)
-        .join(fingerprint_blocks(items.dropDuplicates(["item_key"]), "item_words", radius), ["length", "block", "bits"])
+        index_keys(distinct, "window", "window_words", radius, similarity)
+        .join(index_keys(items.dropDuplicates(["item_key"]), "item_key", "item_words", radius, similarity), ["length", "run", "block", "bits"])
         .select("window", "item_key").distinct()
     )
     in_window = _counted(distinct.dropDuplicates(["window"]), "window", "window_words")

@@ -150,6 +150,36 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     assert decontamination.contaminated_windows(empty, benchmark).count() == 0
 
 
+def best_window(text: list[str], item: list[str]) -> float:
+    """Highest weighted similarity of five-word runs over all windows as long as the item."""
+    runs = lambda ws: collections.Counter(tuple(ws[i : i + 5]) for i in range(len(ws) - 4))
+    wanted, best = runs(item), 0.0
+    for start in range(len(text)):
+        window = runs(text[start : start + len(item)])
+        best = max(best, (window & wanted).total() / (window | wanted).total())
+    return best
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [10**6, 0])
+def test_benchmark_passages_match_all_windows_checked_one_by_one(spark, max_broadcast_rows):
+    rng = random.Random(5)
+    stock = words(70, 12)  # a phrase that all items and many documents share
+    items = {i: f"{stock} {words(500 + i, rng.choice([8, 30, 70]))}".split() for i in range(12)}
+    texts = {}
+    for d in range(60):
+        passage = list(items[d % 12])
+        for _ in range(rng.randrange(4)):  # replaced words, on both sides of the threshold
+            passage[rng.randrange(len(passage))] = f"n{rng.randrange(1000)}"
+        texts[d] = words(600 + d, rng.randrange(20)).split() + passage + words(700 + d, rng.randrange(8, 20)).split()
+    texts |= {d: f"{words(d, 30)} {stock} {words(d + 1, 30)}".split() for d in range(60, 90)}
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{key} bigint, text string")
+    found = decontamination.contaminated_windows(frame(texts, "doc_id"), frame(items, "item_id"), max_broadcast_rows=max_broadcast_rows)
+    got = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found.collect()}
+    scores = {(d, i): best_window(t, item) for d, t in texts.items() for i, item in items.items()}
+    assert got == {pair: round(s, 9) for pair, s in scores.items() if s >= 0.8}
+    assert 10 < len(got) < 60
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     sizes = {"a": 100, "b": 3000, "c": 2000, None: 900}
     rows = [(i, words(i, 10), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 10))]
