@@ -54,21 +54,40 @@ def ranked_lists(ratings: DataFrame, movies: DataFrame, tastes: DataFrame) -> Da
     return placed.join(first, "taste").select("taste", "item_id", "score", (F.col("pos") - F.col("first") + 1).alias("place"))
 
 
-def recommend(ratings: DataFrame, movies: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most promising unrated movies of every viewer, best first.
+def first_unrated(ratings: DataFrame, groups: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` movies of each viewer's list that they have not rated.
 
-    Any line that names viewer and movie counts as rated, whatever its rating.
+    ``groups`` names the list (``taste``) of every viewer; ``lists`` holds
+    ``taste``, ``place`` (from 1, no gaps), ``item_id`` and ``score``.
     """
-    work = new_work_dir(ratings.sparkSession, "recommendations")
-    tastes = save_table(favourite_genres(ratings, movies, viewers), f"{work}/tastes")
-    lists = save_table(ranked_lists(ratings, movies, tastes), f"{work}/lists")
-    rated = ratings.select("user_id", "item_id").distinct().join(tastes, "user_id").join(lists, ["taste", "item_id"])
+    rated = ratings.select("user_id", "item_id").distinct().join(groups, "user_id").join(lists, ["taste", "item_id"])
     # Before a viewer's i-th rated movie of the list lie place - i unrated ones.
     nth = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     skipped = rated.select("user_id", (F.col("place") - nth).alias("unrated_before")).groupBy("user_id").agg(
         F.array(*[F.count_if(F.col("unrated_before") < r) for r in range(1, n + 1)]).alias("skipped")
     )
     none = F.array_repeat(F.lit(0).cast("bigint"), n)
-    wanted = tastes.join(skipped, "user_id", "left").select("user_id", "taste", F.posexplode(F.coalesce("skipped", none)).alias("before", "passed"))
+    wanted = groups.join(skipped, "user_id", "left").select("user_id", "taste", F.posexplode(F.coalesce("skipped", none)).alias("before", "passed"))
     wanted = wanted.select("user_id", "taste", (F.col("before") + 1).alias("rank"), (F.col("before") + 1 + F.col("passed")).alias("place"))
     return wanted.join(lists, ["taste", "place"]).select("user_id", "rank", "item_id", "score")
+
+
+def recommend(ratings: DataFrame, movies: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most promising unrated movies of every viewer, best first.
+
+    Any line that names viewer and movie counts as rated, whatever its rating.
+    """
+    work = new_work_dir(ratings.sparkSession, "recommendations")
+    tastes = save_table(favourite_genres(ratings, movies, viewers), f"{work}/tastes")
+    return first_unrated(ratings, tastes, save_table(ranked_lists(ratings, movies, tastes), f"{work}/lists"), n)
+
+
+def recommend_most_liked(ratings: DataFrame, movies: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` unrated movies of every viewer with the most ratings of 4 or
+    more by anyone (``score``), ties to the smaller id: a plain list to compare with."""
+    liked = ratings.where("rating >= 4").groupBy("item_id").agg(F.count("*").alias("score"))
+    every = movies.where(F.col("item_id").isNotNull()).select("item_id").distinct().join(liked, "item_id", "left").fillna(0, ["score"])
+    ranked = positions(every, [F.col("score").desc(), F.col("item_id")], out="place").withColumn("taste", F.lit(NO_TASTE))
+    ranked = save_table(ranked, new_work_dir(ratings.sparkSession, "most_liked"))
+    people = viewers.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("taste", F.lit(NO_TASTE))
+    return first_unrated(ratings, people, ranked, n)

@@ -10,7 +10,7 @@ text columns after the scan (numeric columns that fail to parse are null).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,3 +73,28 @@ def write_text(df: DataFrame, path: str, sep: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def pipe_field(value: Column, quoted: bool = False) -> Column:
+    """Text of one field of a pipe-separated line; null is empty.
+
+    Line breaks and other control characters become a space.  A pipe does too,
+    unless the format knows ``quoted`` fields: then a field with a pipe, or
+    with a double quote at its start, is wrapped in double quotes and loses its own.
+    """
+    text = F.regexp_replace(F.coalesce(value.cast("string"), F.lit("")), r"[\x00-\x1f\x7f-\x9f]+", " ")
+    if not quoted:
+        return F.regexp_replace(text, r"\|", " ")
+    return F.when(text.rlike(r'\||^"'), F.concat(F.lit('"'), F.regexp_replace(text, '"', ""), F.lit('"'))).otherwise(text)
+
+
+def write_pipe_lines(df: DataFrame, path: str, quoted: bool = False) -> None:
+    """Write rows as headerless pipe-separated Latin-1 lines, as deliveries hold them."""
+    line = F.concat_ws("|", *[pipe_field(F.col(c), quoted) for c in df.columns])
+    # One column, and neither separator nor quote occur in it: the line is written as it is.
+    (
+        df.select(line.alias("line")).write.mode("overwrite")
+        .option("sep", "\u0001").option("quote", "\u0002").option("escapeQuotes", "false").option("encoding", "ISO-8859-1")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )

@@ -11,6 +11,8 @@ works for ``file:``, ``hdfs:`` and object-store paths.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +54,20 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for intermediate tables, deleted when the block ends.
+
+    What the block returns must not read from it any more.
+    """
+    path = new_work_dir(spark, name)
+    try:
+        yield path
+    finally:
+        fs, p = _fs_and_path(spark, path)
+        fs.delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
