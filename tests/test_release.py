@@ -2,6 +2,7 @@
 
 import collections
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from reelscore.operators.renumber import new_ids
 from reelscore.plans.curation import curated_ratings
 from reelscore.plans.release import dataset_release
-from reelscore.schema import MOVIE_COLUMNS, MOVIES_SCHEMA
+from reelscore.schema import LANDING_SCHEMA, MOVIE_COLUMNS, MOVIES_SCHEMA
 from reelscore.sources import landing
 from reelscore.sources.tables import read_table
 from reelscore.sources.text_files import write_pipe_lines
@@ -18,9 +19,9 @@ from tests.helpers import data_dir
 
 
 def as_delivered(spark, folder: str, name: str):
-    """Written lines in the shape of delivered ones."""
-    lines = spark.read.option("encoding", "ISO-8859-1").text(folder)
-    return lines.select(F.lit(f"/{name}").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"), F.encode("value", "ISO-8859-1").alias("line"))
+    """Written lines in the shape of delivered ones, byte by byte."""
+    lines = [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().split(b"\n")[:-1]]
+    return spark.createDataFrame([(f"/{name}", i, bytearray(line)) for i, line in enumerate(lines)], LANDING_SCHEMA)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
