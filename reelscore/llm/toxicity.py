@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.batches import Words, byte_class, mix64, segment_sums, text_slices
+from reelscore.storage import new_work_dir, save_table
 
 MAX_LABELLED = 20_000
 MAX_CHAIN_TEXTS = 1500
-CHAIN = 64  # tokens per chain; longer texts are cut into several chains
+CHAIN = 64  # tokens worked on together; longer texts are pieces that pass their messages on
 PREFIXES = (None, 5, 4)  # whole word, first five and first four bytes
 MIN_TOXIC_DOCS = 4
 MIN_ODDS = 20.0
@@ -62,29 +63,68 @@ def _chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.minimum(np.repeat(offsets[1:], per_text) - first, CHAIN)
 
 
-def chain_marginals(scores: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of the toxic state, and of each pair of neighbouring states.
+def _onward(log_ratio: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """The message that a token sends to the next one; with ``t.T``, to the one before."""
+    r = np.exp(log_ratio)
+    return np.log((t[0, 1] + t[1, 1] * r) / (t[0, 0] + t[1, 0] * r))
+
 
-    ``scores`` (chains x tokens) are log potentials of the toxic state; two
-    states need only the log-ratio of the messages.  Entries beyond a chain's
-    length are meaningless.
+def chain_messages(
+    scores: np.ndarray, lengths: np.ndarray, t: np.ndarray, before: np.ndarray | float = 0.0, after: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each token learns from the left, its own score included, and from the right.
+
+    ``before`` and ``after`` come from the pieces on either side.  Two states
+    need only the log-ratio of the messages.
     """
-    t = np.exp(transition)
     steps = scores.shape[1]
     forward, backward = scores.copy(), np.zeros_like(scores)
+    forward[:, 0] += before
     for i in range(1, steps):
-        r = np.exp(forward[:, i - 1])
-        forward[:, i] += np.log((t[0, 1] + t[1, 1] * r) / (t[0, 0] + t[1, 0] * r))
+        forward[:, i] += _onward(forward[:, i - 1], t)
+    backward[:, -1] = np.where(lengths == steps, after, 0)
     for i in range(steps - 2, -1, -1):
-        r = np.exp(scores[:, i + 1] + backward[:, i + 1])
-        message = np.log((t[1, 0] + t[1, 1] * r) / (t[0, 0] + t[0, 1] * r))
-        backward[:, i] = np.where(i + 1 < lengths, message, 0)
+        message = _onward(scores[:, i + 1] + backward[:, i + 1], t.T)
+        backward[:, i] = np.where(i + 1 < lengths, message, np.where(i + 1 == lengths, after, 0))
+    return forward, backward
+
+
+def chain_marginals(scores: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marginals of the toxic state, and of each pair of neighbouring states.
+
+    ``scores`` (chains x tokens) are log potentials of the toxic state.
+    Entries beyond a chain's length are meaningless.
+    """
+    t = np.exp(transition)
+    forward, backward = chain_messages(scores, lengths, t)
     single = 1 / (1 + np.exp(-(forward + backward)))
     a, b = np.exp(forward[:, :-1]), np.exp(scores[:, 1:] + backward[:, 1:])
     pairs = np.stack([t[0, 0] * np.ones_like(a), t[0, 1] * b, t[1, 0] * a, t[1, 1] * a * b])
     return single, pairs / pairs.sum(0)
 
 
+def token_marginals(scores: np.ndarray, offsets: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Toxic probability of every token, each text being one chain of any length.
+
+    The pieces of a text run side by side.  A piece runs again when a message
+    from its neighbours has changed, which soon stops: words far away hardly count.
+    """
+    first, lengths = _chains(offsets)
+    padded, t = _padded(scores, first, lengths), np.exp(transition)
+    follows = ~np.isin(first, offsets)  # pieces that continue a text
+    before, after, to_next, to_last = np.zeros((4, len(first)))
+    single, todo = np.zeros(padded.shape), np.arange(len(first))
+    while len(todo):
+        forward, backward = chain_messages(padded[todo], lengths[todo], t, before[todo], after[todo])
+        single[todo] = 1 / (1 + np.exp(-(forward + backward)))
+        to_next[todo] = _onward(forward[np.arange(len(todo)), lengths[todo] - 1], t)
+        to_last[todo] = _onward(padded[todo, 0] + backward[:, 0], t.T)
+        new_before, new_after = np.where(follows, np.roll(to_next, 1), 0), np.where(np.roll(follows, -1), np.roll(to_last, -1), 0)
+        todo = np.flatnonzero(np.maximum(abs(new_before - before), abs(new_after - after)) > 1e-9)
+        before, after = new_before, new_after
+    return single[np.arange(CHAIN) < lengths[:, None]]
+
+
 def _padded(values: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     at = first[:, None] + np.arange(CHAIN)
     inside = np.arange(CHAIN) < lengths[:, None]
@@ -92,7 +132,10 @@ def _padded(values: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def fit_chain(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that maximise the likelihood of the tags, with a small penalty on their size."""
+    """Weights that maximise the likelihood of the tags, with a small penalty on their size.
+
+    Here each piece of a text is an example of its own.
+    """
     first, lengths = _chains(offsets)
     inside = np.arange(CHAIN) < lengths[:, None]
     y = _padded(tags, first, lengths).astype(np.int64)
@@ -116,11 +159,7 @@ def _expected_toxic(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray)
     if not len(words.starts):
         return words, np.empty(0), np.zeros(len(offsets) - 1)
     scores = np.clip(_features(hashes, model.keys, model.log_odds) @ model.emission, -30, 30)
-    first, lengths = _chains(words.offsets)
-    single, _ = chain_marginals(_padded(scores, first, lengths), lengths, model.transition)
-    p = np.zeros(len(scores))
-    inside = np.arange(CHAIN) < lengths[:, None]
-    p[(first[:, None] + np.arange(CHAIN))[inside]] = single[inside]
+    p = token_marginals(scores, words.offsets, model.transition)
     return words, p, segment_sums(np.where(p > 0.5, p, 0), words.offsets)
 
 
@@ -142,7 +181,7 @@ def fit_toxicity_model(
     """Learn from labelled documents; rows without text or label are left out.
 
     At most about ``max_labelled`` of them are used, picked by a hash of their
-    id; repeated texts count once.  The chain is fitted on about
+    id; repeated texts count once, as toxic if any copy is.  The chain is fitted on about
     ``max_chain_texts`` of the toxic and as many of the clean texts, or on all
     if there are fewer.  Without toxic examples every score is low.
     """
@@ -150,7 +189,8 @@ def fit_toxicity_model(
     total = known.count()
     picked = F.pmod(F.xxhash64("id", F.lit("toxicity sample")), F.lit(1_000_000)) < min(1.0, max_labelled / max(total, 1)) * 1_000_000
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("text IS NOT NULL")
-    rows = texts.join(known.where(picked), "id").select("text", "toxic").dropDuplicates(["text"])
+    rows = texts.join(known.where(picked), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    rows = save_table(rows, new_work_dir(docs.sparkSession, "labelled-texts"))  # read four times below
 
     def marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_slices(batches, "text"):

@@ -261,6 +261,29 @@ def test_chain_marginals_match_enumeration():
     assert pairs[3, 0, 1] == pytest.approx(sum(w for y, w in weight.items() if y[1] and y[2]) / total)
 
 
+def test_long_texts_are_one_chain():
+    rng = np.random.default_rng(3)
+    sizes = [0, 1, 64, 65, 500, 0, 128, 3]
+    offsets = np.append(0, np.cumsum(sizes))
+    scores, transition = rng.normal(size=offsets[-1]), np.array([[3.0, -2.0], [-2.0, 3.0]])  # neighbours count much
+    got = toxicity.token_marginals(scores, offsets, transition)
+    for a, b in zip(offsets, offsets[1:]):
+        if b > a:
+            whole, _ = toxicity.chain_marginals(scores[None, a:b], np.array([b - a]), transition)
+            assert got[a:b] == pytest.approx(whole[0], abs=1e-7)
+    assert not len(toxicity.token_marginals(np.empty(0), np.array([0, 0]), transition))
+
+
+def test_equal_texts_have_one_label(spark):
+    rows = [(i, words(i // 2, 20) + (" grumpf" if i % 8 < 2 else "")) for i in range(400)]  # made-up insult; each text comes twice
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(400)], "doc_id bigint, toxic int")  # one copy of two is labelled toxic
+    first, again = (toxicity.fit_toxicity_model(frame.repartition(n), labels) for n in (2, 5))
+    assert first.keys.tolist() == again.keys.tolist() and len(first.keys)
+    got = by_id(toxicity.score_toxicity(frame, first), "predicted")
+    assert all(got[i] == (int(i % 8 < 2),) for i in range(400))
+
+
 def page(i: int, body: str) -> str:
     menu = "".join(f'<li><a href="/{k}">item {k}</a></li>' for k in range(6))
     return (f"<html><head><title>T {i}</title><script>var a='<p>no</p>';</script></head><body><nav><ul>{menu}</ul></nav>"
