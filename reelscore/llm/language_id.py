@@ -20,6 +20,7 @@ from reelscore.llm.batches import code_points, segment_sums, text_slices
 BUCKET_BITS = 15
 SIZES = (1, 2, 3)
 MAX_DOCS_PER_LANGUAGE = 20_000
+SCORED_BYTES = 512 << 10  # text scored at once; its n-grams take some fifty times as much memory
 UNDETERMINED = "und"
 
 
@@ -100,7 +101,7 @@ def identify_languages(
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         names = np.array([*m.languages, UNDETERMINED], object)
-        for rows, data, offsets in text_slices(batches, "__text"):
+        for rows, data, offsets in text_slices(batches, "__text", SCORED_BYTES):
             points, ends = code_points(data, offsets)
             scores = np.tile(m.priors, (rows.num_rows, 1))
             for buckets in _ngram_buckets(points):
