@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,11 +118,17 @@ def _block_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near pairs of rows that arrive ordered by block and length."""
+    """Near pairs of rows that arrive ordered by block and length.
+
+    A pair found in several blocks reads the same in all of them: its first
+    word comes first in code-point order, however the rows arrived.
+    """
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         words, n = rows.column("word").combine_chunks(), rows.column("n").combine_chunks()
         a, b = near_pairs(words, rows.column("block").to_numpy())
+        ordered = pc.less(words.take(a), words.take(b)).to_numpy(zero_copy_only=False)
+        a, b = np.where(ordered, a, b), np.where(ordered, b, a)
         return pa.RecordBatch.from_arrays([words.take(a), n.take(a), words.take(b), n.take(b)], names=["word", "n", "near", "near_n"])
 
     waiting: list[pa.RecordBatch] = []

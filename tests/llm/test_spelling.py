@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 
 from reelscore.llm import spelling
@@ -55,6 +56,14 @@ def test_matches_all_pairs(spark, monkeypatch, block_words):
     assert got["liter"][1] == "letters" and got["x" * 2999][0] == "x" * 3000
 
 
+def test_a_pair_reads_the_same_in_every_block():
+    # Rows of equal length reach a block in any order when many executors send them.
+    words = ["later", "laser", "laser", "later"]
+    rows = pa.RecordBatch.from_arrays([pa.array([1, 1, 2, 2]), pa.array([5] * 4), pa.array(words), pa.array([3, 7, 7, 3])], names=["block", "length", "word", "n"])
+    pairs = [tuple(r.values()) for batch in spelling._near_words([rows]) for r in batch.to_pylist()]
+    assert pairs == [("laser", 7, "later", 3)] * 2
+
+
 def test_words_of_texts(spark):
     texts = [None, "", "Ein Haus, ÄRGER-Bär!", "don't  İstanbul ×÷ 12ab34", "ABC abc"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
