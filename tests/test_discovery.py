@@ -4,10 +4,12 @@ import collections
 
 import pytest
 
+from reelscore.operators import similarity
 from reelscore.operators.recommendations import recommend
 from reelscore.operators.similarity import similar_by_fans
 from reelscore.plans import discovery
 from reelscore.sources.tables import read_table
+from reelscore.storage import save_table
 from tests.helpers import assert_same_rows, data_dir
 
 
@@ -59,3 +61,27 @@ def test_backtest_counts_the_picks_that_came_true(spark, tmp_path, scale):
     totals = {r["list"]: (r["viewers"], r["picks_rated"], r["picks_liked"]) for r in spark.read.parquet(f"{out}/totals").collect()}
     columns = list(zip(*want.values()))
     assert not want or totals == {m: (len(want), sum(columns[2 + 2 * k]), sum(columns[3 + 2 * k])) for k, m in enumerate(discovery.LISTS)}
+
+
+def test_pairs_of_movies_with_common_fans_are_never_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(rows, path):
+        saved = save_table(rows, path)
+        stored.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(similarity, "save_table", counted)
+    likes = [(u, m) for u in range(9) for m in range(120) if (u * m) % 7 != 3]
+    fans = collections.defaultdict(set)
+    for u, m in likes:
+        fans[m].add(u)
+    want = {}
+    for a in fans:
+        near = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), -len(fans[a] & fans[b]), b) for b in fans if b != a]
+        want |= {(a, rank): b for rank, (_, _, b) in enumerate(sorted(near)[:10], 1)}
+    ratings = spark.createDataFrame(likes, "user_id bigint, item_id bigint").selectExpr("*", "4 AS rating")
+    for block_fans in (40, 10_000):
+        got = similar_by_fans(ratings, block_fans=block_fans).collect()
+        assert {(r["item_id"], r["rank"]): r["similar_item_id"] for r in got} == want
+    assert stored and max(stored) <= len(likes) < 120 * 119 / 2
