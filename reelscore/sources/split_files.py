@@ -7,7 +7,7 @@ item.  Null values are written as empty fields and read back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,16 +21,19 @@ SPLIT_LINE_SCHEMA = T.StructType([
 SORT_KEY = ["user_id", "item_id", "rating", "timestamp", "line_no"]
 
 
-def write_split_halves(lines: DataFrame, out_dir: str) -> None:
-    """Write lines tagged with ``split`` and ``half`` as sorted TSV folders.
+def write_split_halves(lines: DataFrame, halves: dict[str, Column], out_dir: str) -> None:
+    """Write ``lines`` once per split as sorted TSV folders.
 
-    One job: a range-partitioned sort on (split, half, user, item, ...) and a
-    partitioned write, so every folder's part files come out in order.
+    ``halves`` tells per split the half ('base' or 'test') of a line.  Lines are
+    dealt into ranges of user, item, ... once; only then, within its task, is a
+    line repeated for every split.  So what moves does not grow with the number
+    of splits, and every folder's part files come out in order.
     """
-    order = [F.col("split"), F.col("half")] + [F.col(c).asc_nulls_first() for c in SORT_KEY]
+    key = [F.col(c).asc_nulls_first() for c in SORT_KEY]
+    ranges = lines.select(*SORT_KEY, F.array(*halves.values()).alias("_halves")).repartitionByRange(*key)
+    tagged = ranges.select(*SORT_KEY, F.inline(F.arrays_zip(F.array(*map(F.lit, halves)).alias("split"), F.col("_halves").alias("half"))))
     (
-        lines.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        tagged.sortWithinPartitions("split", "half", *key)
         .select("user_id", "item_id", "rating", "timestamp", "split", "half")
         .write.mode("overwrite")
         .partitionBy("split", "half")

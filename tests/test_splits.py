@@ -12,6 +12,7 @@ from reelscore.operators import cuts, ranking, scaling, splits
 from reelscore.operators.profiling import histogram
 from reelscore.plans import splits as plans
 from reelscore.sources.tables import read_table
+from reelscore.sources.split_files import split_counts, write_split_halves
 from tests.helpers import data_dir
 
 
@@ -160,3 +161,20 @@ def test_scaling_statistics_with_missing_and_constant_features(spark):
     assert scaled.agg(F.max("b"), F.count("c")).first() == (0.0, 0)
     none = scaling.scaler_stats(df.limit(0), df.columns)
     assert none.count() == 0 and scaling.apply_scaler(df, none, df.columns).agg(F.max("b")).first() == (3.0,)
+
+
+def test_written_lines_move_once_for_all_splits(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(1))
+    moved, deal = [], frame.repartitionByRange
+
+    def counted(rows, *args):
+        moved.append(rows.count())
+        return deal(rows, *args)
+
+    monkeypatch.setattr(frame, "repartitionByRange", counted)
+    lines = spark.range(60).selectExpr("id AS line_no", "id % 7 AS user_id", "id % 11 AS item_id", "3 AS rating", "id AS timestamp")
+    halves = {f"s{i}": F.when(F.col("line_no") % 4 == i, "test").otherwise("base") for i in range(4)}
+    write_split_halves(lines, halves, str(tmp_path / "splits"))
+    counts = {(r["split"], r["half"]): r["rows"] for r in split_counts(spark, str(tmp_path / "splits")).collect()}
+    assert counts == {(s, half): n for s in halves for half, n in (("test", 15), ("base", 45))}
+    assert moved == [60]
