@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from reelscore.operators import features as ft
 from reelscore.operators import models as md
 from reelscore.operators import ranking
+from reelscore.operators.tree_scores import liked_probability
 from reelscore.plans import features as pf
 from reelscore.plans import models as pm
 from reelscore.plans import splits as ps
@@ -136,3 +138,12 @@ def test_row_numbers_of_a_large_group_come_from_slices(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     numbering = [ln for ln in plan.splitlines() if "row_number()" in ln and "AS _own" in ln]
     assert numbering and all("_slice" in ln.split("AS _own")[1] for ln in numbering)
+
+
+@pytest.mark.parametrize("kind,settings", [("forest", {"numTrees": 7, "maxDepth": 12}), ("boosted", {"maxIter": 7, "maxDepth": 4})])
+def test_batches_get_the_scores_of_the_model(scaled, kind, settings):
+    model = md.trainer(kind, **settings).fit(scaled.where("side = 'train'"))
+    own = vector_to_array(F.col("probability"))[1]
+    want = {(r["line_no"], round(r["p"], 12)) for r in model.transform(scaled).select("line_no", own.alias("p")).collect()}
+    found = scaled.select("line_no", liked_probability(model, md.VECTOR, scaled.sparkSession).alias("p")).collect()
+    assert {(r["line_no"], round(r["p"], 12)) for r in found} == want and len({p for _, p in want}) > 20
