@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelscore.operators import features as ft
 from reelscore.operators import models as md
-from reelscore.operators import ranking
+from reelscore.operators import ranking, splits
 from reelscore.operators.tree_scores import liked_probability
 from reelscore.plans import features as pf
 from reelscore.plans import models as pm
@@ -147,3 +147,12 @@ def test_batches_get_the_scores_of_the_model(scaled, kind, settings):
     want = {(r["line_no"], round(r["p"], 12)) for r in model.transform(scaled).select("line_no", own.alias("p")).collect()}
     found = scaled.select("line_no", liked_probability(model, md.VECTOR, scaled.sparkSession).alias("p")).collect()
     assert {(r["line_no"], round(r["p"], 12)) for r in found} == want and len({p for _, p in want}) > 20
+
+
+def test_scaled_rows_are_read_by_compiled_code(spark, tmp_path, capsys):
+    t = read_star(spark, data_dir("sf0.001"))
+    stored = save_table(ft.feature_table(t.ratings, t.movies, t.viewers), str(tmp_path / "features"))
+    sides = splits.stratified_sides(ps.line_units(stored, str(tmp_path / "units")))
+    ps.scale_with_split(sides(ft.sanitize(stored))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
