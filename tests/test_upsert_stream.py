@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from reelscore.operators.upsert import latest_per_key, upsert
 from reelscore.operators.features import genre_share_drift, movie_profile, user_profile
@@ -83,6 +85,39 @@ def test_stream_dedupe_keeps_first_copy_once(spark):
     assert sorted(r.line_no for r in again.collect()) == [1, 3, 5, 6]
 
 
+class _StateUpdates(StreamingQueryListener):
+    """How many groups each micro-batch updated in the state store."""
+
+    def __init__(self):
+        self.rows, self.ended = [], threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.rows += [(event.progress.batchId, s.numRowsUpdated) for s in event.progress.stateOperators if event.progress.numInputRows]
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.ended.set()
+
+
+def test_stream_dedupe_updates_its_state_once_a_batch(spark):
+    lines = _lines(spark, [(1, 1, 1, 5, 0, 0), (2, 1, 1, 5, 0, 1), (3, 2, 2, None, 0, 2), (4, 2, 2, None, 0, 10), (5, 3, 3, 4, 0, 11)])
+    src, work, seen = _stage(spark, lines, [(1, 4), (4, 6)]), tempfile.mkdtemp(prefix="stream-"), _StateUpdates()
+    spark.streams.addListener(seen)
+    try:
+        jobs.ingest_deduplicated(spark, src, f"{work}/sink", f"{work}/ckpt")
+        assert seen.ended.wait(60)
+    finally:
+        spark.streams.removeListener(seen)
+    assert seen.rows == [(0, 2), (1, 2)]
+    report = spark.read.parquet(f"{work}/sink_report").orderBy("batch_id")
+    assert [tuple(r) for r in report.select("groups", "accepted", "dropped_copies").collect()] == [(2, 2, 1), (2, 1, 1)]
+
+
 def test_stream_lateness_is_exact_across_batches(spark):
     day = 86400
     rows = [
