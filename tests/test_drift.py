@@ -31,6 +31,17 @@ def test_distances_match_a_plain_computation(spark):
     assert got["flag"]["distance"] == pytest.approx(abs(got["flag"]["stored_mean"] - got["flag"]["delivered_mean"]))
 
 
+def test_flags_counted_together_give_the_same_report(spark):
+    values = [0.0, 1.0, 1.0, 0.0, 1.0, 2.0, 0.5]  # the last two are no flags
+    sides = [[(float(i % k == 0), values[i % n], i / 7) for i in range(200)] for k, n in ((3, 7), (5, 5))]
+    frames = [spark.createDataFrame(rows, "a double, b double, amount double").repartition(3) for rows in sides]
+    columns = ["a", "amount", "b"]
+    alone, together = ([tuple(r) for r in drift_report(*frames, columns, flags).orderBy("position").collect()] for flags in ([], ["a", "b"]))
+    assert [r[:4] for r in together] == [r[:4] for r in alone] == [(i + 1, c, 200, 200) for i, c in enumerate(columns)]
+    for got, want in zip(together, alone):
+        assert got[4:] == pytest.approx(want[4:])
+
+
 def test_a_side_without_rows(spark):
     some = spark.createDataFrame(made_up(1, 5), ", ".join(f"{c} double" for c in COLUMNS))
     for pair in ((some, some.limit(0)), (some.limit(0), some), (some.limit(0), some.limit(0))):
